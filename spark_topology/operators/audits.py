@@ -92,11 +92,16 @@ def layer_separated_cells(cells: DataFrame) -> DataFrame:
 
 
 def node_id_collisions(cells: DataFrame) -> DataFrame:
-    """Node ids reached from two or more distinct ``(x, y, layer)`` cells."""
-    per_cell = cells.groupBy("node_id", "x", "y", "layer").agg(F.count(F.lit(1)).alias("k"))
-    multi = per_cell.groupBy("node_id").agg(F.count(F.lit(1)).alias("n_cells")).filter(F.col("n_cells") >= 2)
-    counts = node_way_counts(cells.join(multi.select("node_id"), "node_id", "left_semi"))
-    return multi.join(counts, "node_id").select("node_id", "n_cells", "n_ways")
+    """Node ids reached from two or more distinct ``(x, y, layer)`` cells.
+
+    One pass: both distinct counts are pre-aggregated on their own keys
+    before the shuffle on ``node_id``.
+    """
+    per_node = cells.groupBy("node_id").agg(
+        F.countDistinct("x", "y", "layer").alias("n_cells"),
+        F.countDistinct("way_id").alias("n_ways"),
+    )
+    return per_node.filter(F.col("n_cells") >= 2).select("node_id", "n_cells", "n_ways")
 
 
 def near_miss_endpoints(cells: DataFrame) -> DataFrame:

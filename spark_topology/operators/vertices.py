@@ -9,11 +9,17 @@ point, line or ring it belongs to) and its running ``position`` from 1.
 from __future__ import annotations
 
 import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..functions import wkb
+from ..functions.wkb import describe_batch, explode_batch
+
+# The decoder travels with each task, so executors need numpy and pyarrow
+# but not this package installed.
+cloudpickle.register_pickle_by_value(wkb)
 
 VERTEX_FIELDS = [
     T.StructField("part", T.IntegerType(), False),
@@ -41,7 +47,7 @@ def _explode_binary(df: DataFrame, geom: str, keep: list[str]) -> DataFrame:
 
     def explode(batches):
         for batch in batches:
-            row, part, position, lon, lat = wkb.explode_batch(batch.column(geom))
+            row, part, position, lon, lat = explode_batch(batch.column(geom))
             index = pa.array(row, type=pa.int64())
             cols = [batch.column(k).take(index) for k in keep]
             cols += [pa.array(part), pa.array(position), pa.array(lon), pa.array(lat)]
@@ -85,7 +91,7 @@ def describe_geometry(df: DataFrame, geom: str = "geom", keep: list[str] | None
 
     def describe(batches):
         for batch in batches:
-            info = wkb.describe_batch(batch.column(geom))
+            info = describe_batch(batch.column(geom))
             cols = [batch.column(k) for k in keep]
             cols += [
                 pa.array(info["geom_type"], type=pa.string()),
