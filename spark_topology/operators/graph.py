@@ -29,8 +29,16 @@ _MAX_ROUNDS = 10_000
 
 
 def _fix(df: DataFrame) -> DataFrame:
+    """Materialises ``df`` in the checkpoint folder and cuts its lineage.
+
+    The input is cached first, so writing the checkpoint does not compute it
+    a second time.
+    """
     checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    cached = df.persist()
+    fixed = cached.checkpoint(eager=True)
+    cached.unpersist()
+    return fixed
 
 
 def consecutive_edges(links: DataFrame) -> DataFrame:
@@ -145,17 +153,14 @@ def hop_distances(links: DataFrame, source: int) -> DataFrame:
             .groupBy("node_id")
             .agg(F.min("hops").alias("hops"))
         )
-        improved = reached.join(dist.withColumnRenamed("hops", "old"), "node_id", "left").filter(
-            F.col("old").isNull() | (F.col("hops") < F.col("old"))
-        ).select("node_id", "hops")
-        improved = _fix(improved)
-        if improved.limit(1).count() == 0:
-            break
-        dist = _fix(
-            dist.join(improved.withColumnRenamed("hops", "new"), "node_id", "left").select(
-                "node_id", F.coalesce(F.least("hops", "new"), "hops").alias("hops")
-            ).unionByName(improved.join(dist, "node_id", "left_anti"))
+        improved = _fix(
+            reached.join(dist.withColumnRenamed("hops", "old"), "node_id", "left")
+            .filter(F.col("old").isNull() | (F.col("hops") < F.col("old")))
+            .select("node_id", "hops")
         )
+        if improved.isEmpty():
+            break
+        dist = _fix(dist.unionByName(improved).groupBy("node_id").agg(F.min("hops").alias("hops")))
         frontier = improved
     else:
         raise RuntimeError("hop distances did not converge")
