@@ -21,7 +21,7 @@ WITH c AS (SELECT DISTINCT change_id, way_id, version, changed_at, received_at F
 SELECT change_id, way_id, version,
        CAST(floor((epoch_us(received_at) - epoch_us(changed_at)) / 1000000) AS BIGINT) AS late_seconds
 FROM c
-WHERE epoch_us(received_at) - epoch_us(changed_at) > 3600 * 1000000
+WHERE epoch_us(received_at) - epoch_us(changed_at) > CAST(3600000000 AS BIGINT)
 """
 
 VERSION_GAP_REPORT_SQL = """

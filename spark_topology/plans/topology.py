@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..config import ExportOptions, TopologyConfig
+from ..functions import tags as tagfn
 from ..operators import audits, export, links, nodes, points, ways
 from ..operators.export import Topology
 from ..sources import osm_xml, tables
@@ -53,7 +54,10 @@ def build_topology(ways_df: DataFrame, points_df: DataFrame | None = None, confi
 def _stored_form(topo: Topology) -> dict[str, DataFrame]:
     """The three tables as stored: tags as JSON text, keys in stored order."""
     def as_text(df: DataFrame) -> DataFrame:
-        return df.withColumn("tags", F.when(F.col("tags").isNull(), F.lit(None)).otherwise(F.to_json("tags")))
+        ordered = F.map_from_entries(
+            F.transform(tagfn.ordered_entries(F.col("tags")), lambda e: F.struct(e["k"], e["v"]))
+        )
+        return df.withColumn("tags", F.when(F.col("tags").isNull(), F.lit(None)).otherwise(F.to_json(ordered)))
 
     return {
         "topo_nodes": as_text(topo.nodes),
@@ -104,18 +108,31 @@ def convert(
 ) -> dict:
     """The whole conversion: read, build, store the three tables, write the document.
 
-    Raises when the build leaves key violations, after storing the list, so
-    a broken network never reaches the document.
+    Geometry is decoded once: the link table is written first and nodes are
+    aggregated from the stored links.  The three tables (with the set-aside
+    report and the key check) become current together.  Raises when the
+    build leaves key violations, after storing the list, so a broken network
+    never reaches the document.
     """
     ways_df = tables.read_ways(spark, ways_source)
     points_df = tables.read_points(spark, points_source)
-    build = build_topology(ways_df, points_df, config)
-    topo = build.topology
-    violations = audits.check_keys(topo.ways, topo.way_nodes, topo.nodes)
-    store = TableStore(spark, store_root)
-    state = write_topology(build, store, violations)
-    if store.read("key_violations").limit(1).count() > 0:
-        raise ValueError(f"topology has key violations; see {store.path('key_violations')}")
-    stored = read_topology(spark, store=store)
+    annotated = ways.annotate_ways(ways_df, config)
+    version = TableStore(spark, store_root).begin(keep=False)
+    stored_links = version.write("topo_way_nodes", links.build_way_nodes(ways_df, config, annotated).select(
+        "way_id", "node_id", "way_uuid", "position", "lon", "lat"
+    ))
+    node_df = nodes.build_nodes(stored_links).drop("n_ways")
+    winners = nodes.winning_points(points.keyed_points(points_df, config))
+    node_df = nodes.attach_point_tags(node_df, winners).select("node_id", "lon", "lat", "tags")
+    kept = ways.kept_ways(annotated).select("way_id", "way_uuid", "tags")
+    stored_form = _stored_form(Topology(nodes=node_df, ways=kept, way_nodes=stored_links))
+    stored_nodes = version.write("topo_nodes", stored_form["topo_nodes"])
+    stored_ways = version.write("topo_ways", stored_form["topo_ways"])
+    version.write("set_aside_ways", ways.set_aside_ways(annotated))
+    violations = version.write("key_violations", audits.check_keys(stored_ways, stored_links, stored_nodes))
+    state = version.publish({"kind": "topology"})
+    if violations.limit(1).count() > 0:
+        raise ValueError(f"topology has key violations; see {state['tables']['key_violations']}")
+    stored = read_topology(spark, store=TableStore(spark, store_root))
     rejected = export_osm(stored, xml_path, options)
     return {"state": state, "rejected": rejected, "topology": stored}

@@ -89,6 +89,10 @@ class TableStore:
         state = self.current()
         return state is not None and name in state["tables"]
 
+    def begin(self, keep: bool = True) -> "Version":
+        """A new version to write tables into one by one; ``publish`` makes it current."""
+        return Version(self, keep)
+
     def commit(self, tables: dict[str, DataFrame], meta: dict | None = None, keep: bool = True) -> dict:
         """Writes every table into a new version, then makes that version current.
 
@@ -105,3 +109,29 @@ class TableStore:
         state = {"version": version, "tables": paths, "meta": meta or {}}
         write_text_atomically(self.spark, f"{self.root}/{POINTER}", json.dumps(state))
         return state
+
+
+class Version:
+    """Tables written into one new version of a store, published together.
+
+    ``write`` returns the table read back from storage, so later tables of
+    the same version are computed from stored data instead of recomputing
+    their inputs.
+    """
+
+    def __init__(self, store: TableStore, keep: bool):
+        self.store = store
+        self.version = uuid.uuid4().hex
+        previous = store.current() or {"tables": {}}
+        self.paths = dict(previous["tables"]) if keep else {}
+
+    def write(self, name: str, df: DataFrame) -> DataFrame:
+        path = f"{self.store.root}/v-{self.version}/{name}"
+        df.write.mode("errorifexists").parquet(path)
+        self.paths[name] = path
+        return self.store.spark.read.parquet(path)
+
+    def publish(self, meta: dict | None = None) -> dict:
+        state = {"version": self.version, "tables": self.paths, "meta": meta or {}}
+        write_text_atomically(self.store.spark, f"{self.store.root}/{POINTER}", json.dumps(state))
+        return state
