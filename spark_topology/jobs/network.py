@@ -38,8 +38,9 @@ def _links(spark, folder):
 
 
 def _geometry_vertices(spark, folder) -> DataFrame:
-    """Vertices of every distinct ``(way_id, way_uuid, geom)``; UUID lower-cased."""
-    rows = _ways(spark, folder).select("way_id", F.lower("way_uuid").alias("way_uuid"), "geom").distinct()
+    """Vertices of every distinct ``(way_id, way_uuid, geom)``; UUID lower-cased afterwards."""
+    rows = _ways(spark, folder).select("way_id", "way_uuid", "geom").distinct()
+    rows = rows.withColumn("way_uuid", F.lower("way_uuid"))
     return vertices.explode_geometry(rows, keep=["way_id", "way_uuid"])
 
 

@@ -9,9 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators.ranks import with_global_rank
-from ..plans.topology import convert
+from ..plans.topology import convert, written_elements
 from ..session import run_folder
-from ..sources import osm_xml, tables
+from ..sources import tables
 from ..sources.store import TableStore
 from ..streaming import feed as feedstream
 from .stored import EXPORT_OPTIONS
@@ -54,25 +54,16 @@ def stream_topology_refresh(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def convert_network(spark: SparkSession, folder: str) -> DataFrame:
-    """Runs the whole conversion and lists the elements of the written document."""
+    """Runs the whole conversion and lists the elements of the written document in order."""
     run = run_folder(spark, "conversion")
-    xml_path = f"{run}/network.osm"
-    convert(
+    result = convert(
         spark,
         tables.table_path(folder, "ways"),
         tables.table_path(folder, "points"),
         f"{run}/store",
-        xml_path,
+        f"{run}/network.osm",
         options=EXPORT_OPTIONS,
     )
-    osm_xml.check_well_formed(spark, xml_path)
-    elements = osm_xml.read_osm_document(spark, xml_path)
-    keyed = elements.withColumn("k", F.when(F.col("kind") == "node", F.lit(0)).otherwise(F.lit(1)))
-    ranked = with_global_rank(keyed, ["k", "id"], "seq")
-    return ranked.select(
-        "kind",
-        F.col("id").alias("element_id"),
-        "seq",
-        F.col("n_refs").alias("ref_count"),
-        F.col("n_tags").alias("tag_count"),
-    )
+    elements = written_elements(result["document"])
+    ranked = with_global_rank(elements, ["section", "id"], "seq")
+    return ranked.select("kind", F.col("id").alias("element_id"), "seq", "ref_count", "tag_count")

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -86,15 +87,20 @@ def read_topology(spark: SparkSession, folder: str | None = None, store: TableSt
     return Topology(nodes=read("topo_nodes"), ways=read("topo_ways"), way_nodes=read("topo_way_nodes"))
 
 
-def export_osm(topo: Topology, path: str, options: ExportOptions = ExportOptions(), single_file: bool = True) -> DataFrame:
-    """Writes the stored topology as one OSM XML document; returns the rejected elements.
+def export_osm(
+    topo: Topology, path: str, options: ExportOptions = ExportOptions(), single_file: bool = True
+) -> tuple[DataFrame, DataFrame]:
+    """Writes the stored topology as one OSM XML document.
 
-    Rejected elements (duplicate ids, null coordinates) are left out and
-    links to them dropped, so every reference in the file resolves.
+    Returns ``(document, rejected)``: the written rows ``(section, id, xml)``
+    (kept on executors, memory then disk, for reports on what was written)
+    and the elements left out.  Rejected elements (duplicate ids, null
+    coordinates) are left out and links to them dropped, so every reference
+    in the file resolves.
     """
-    document = export.assemble_document(topo, options)
+    document = export.assemble_document(topo, options).persist(StorageLevel.MEMORY_AND_DISK)
     osm_xml.write_osm_xml(document, path, single_file=single_file)
-    return export.split_renderable(topo).filter(F.col("reason").isNotNull())
+    return document, export.split_renderable(topo).filter(F.col("reason").isNotNull())
 
 
 def convert(
@@ -116,7 +122,8 @@ def convert(
     """
     ways_df = tables.read_ways(spark, ways_source)
     points_df = tables.read_points(spark, points_source)
-    annotated = ways.annotate_ways(ways_df, config)
+    # Links, the way table and the set-aside report all start from these rows.
+    annotated = ways.annotate_ways(ways_df, config).persist(StorageLevel.MEMORY_AND_DISK)
     version = TableStore(spark, store_root).begin(keep=False)
     stored_links = version.write("topo_way_nodes", links.build_way_nodes(ways_df, config, annotated).select(
         "way_id", "node_id", "way_uuid", "position", "lon", "lat"
@@ -131,8 +138,27 @@ def convert(
     version.write("set_aside_ways", ways.set_aside_ways(annotated))
     violations = version.write("key_violations", audits.check_keys(stored_ways, stored_links, stored_nodes))
     state = version.publish({"kind": "topology"})
+    annotated.unpersist()
     if violations.limit(1).count() > 0:
         raise ValueError(f"topology has key violations; see {state['tables']['key_violations']}")
     stored = read_topology(spark, store=TableStore(spark, store_root))
-    rejected = export_osm(stored, xml_path, options)
-    return {"state": state, "rejected": rejected, "topology": stored}
+    document, rejected = export_osm(stored, xml_path, options)
+    return {"state": state, "rejected": rejected, "topology": stored, "document": document}
+
+
+def written_elements(document: DataFrame) -> DataFrame:
+    """``(kind, id, section, ref_count, tag_count)`` of the element rows of a document.
+
+    Counts come from the written text: values are escaped, so ``<nd `` and
+    ``<tag `` only ever start a child element.
+    """
+    def occurrences(token: str):
+        return ((F.length("xml") - F.length(F.replace(F.col("xml"), F.lit(token), F.lit("")))) / len(token)).cast("int")
+
+    return document.filter(F.col("section").isin(1, 2)).select(
+        F.when(F.col("section") == 1, F.lit("node")).otherwise(F.lit("way")).alias("kind"),
+        "id",
+        "section",
+        occurrences("<nd ").alias("ref_count"),
+        occurrences("<tag ").alias("tag_count"),
+    )
