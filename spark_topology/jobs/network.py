@@ -394,3 +394,29 @@ def dropped_features(spark: SparkSession, folder: str) -> DataFrame:
         .select(F.lit("point").alias("kind"), F.col("point_id").alias("id"), F.lit("outvoted").alias("reason"))
     )
     return dropped_ways.unionByName(no_geom).unionByName(no_node).unionByName(outvoted).distinct()
+
+
+def _class_inputs(spark, folder):
+    from ..operators import classify
+
+    annotated = _annotated(spark, folder)
+    cells = links.link_rows(_ways(spark, folder), CONFIG, annotated)
+    features = classify.way_features(cells)
+    labels = (
+        ways.kept_ways(annotated)
+        .select("way_id", classify.class_key(F.col("tags")).alias("way_class"))
+        .groupBy("way_id")
+        .agg(F.min("way_class").alias("way_class"))
+    )
+    return features, labels
+
+
+def predict_way_class(spark: SparkSession, folder: str) -> DataFrame:
+    """Class predicted for every untagged way of the network, learnt from the tagged ones."""
+    from ..operators import classify
+
+    features, labels = _class_inputs(spark, folder)
+    tagged = labels.filter(F.col("way_class").isNotNull())
+    trained = classify.train_way_classes(features, tagged)
+    untagged = features.join(labels.filter(F.col("way_class").isNull()).select("way_id"), "way_id", "left_semi")
+    return classify.predict_way_classes(trained, untagged)
