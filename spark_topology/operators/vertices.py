@@ -68,11 +68,50 @@ def _explode_array(df: DataFrame, geom: str, keep: list[str]) -> DataFrame:
     )
 
 
+# A WKT coordinate tuple: X and Y captured, an optional Z and M consumed.
+_WKT_NUMBER = r"[-+]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][-+]?[0-9]+)?"
+_WKT_TUPLE = rf"({_WKT_NUMBER})\s+({_WKT_NUMBER})(?:\s+{_WKT_NUMBER}){{0,2}}"
+
+
+def _explode_wkt(df: DataFrame, geom: str, keep: list[str]) -> DataFrame:
+    """WKT text (optionally with an ``SRID=n;`` prefix), decoded with string functions.
+
+    Each parenthesised coordinate list is one part (a line, a ring, a
+    point); ``EMPTY`` and unparseable text give no rows.
+    """
+    body = F.regexp_replace(F.col(geom), r"^\s*(?:[Ss][Rr][Ii][Dd]\s*=\s*[0-9]+\s*;)?\s*[A-Za-z ]*", "")
+    parts = F.split(F.regexp_replace(body, r"^[\s(]+|[\s)]+$", ""), r"\)\s*,\s*\(+|\)+\s*,\s*\(")
+    vertices = F.flatten(
+        F.transform(
+            parts,
+            lambda p, i: F.transform(
+                F.arrays_zip(
+                    F.regexp_extract_all(p, F.lit(_WKT_TUPLE), 1).alias("x"),
+                    F.regexp_extract_all(p, F.lit(_WKT_TUPLE), 2).alias("y"),
+                ),
+                lambda c: F.struct(
+                    (i + 1).cast("int").alias("part"),
+                    c["x"].cast("double").alias("lon"),
+                    c["y"].cast("double").alias("lat"),
+                ),
+            ),
+        )
+    )
+    return df.select(*keep, F.posexplode(vertices).alias("pos0", "v")).select(
+        *keep,
+        F.col("v.part").alias("part"),
+        (F.col("pos0") + 1).cast("int").alias("position"),
+        F.col("v.lon").alias("lon"),
+        F.col("v.lat").alias("lat"),
+    )
+
+
 def explode_geometry(df: DataFrame, geom: str = "geom", keep: list[str] | None = None) -> DataFrame:
     """One row per vertex of ``geom``, carrying the ``keep`` columns.
 
-    Null, empty or undecodable geometry gives no rows.  Closing vertices of
-    rings and repeated consecutive vertices are all kept.
+    ``geom`` may be WKB/EWKB (binary), WKT text or a vertex array.  Null,
+    empty or undecodable geometry gives no rows.  Closing vertices of rings
+    and repeated consecutive vertices are all kept.
     """
     keep = keep if keep is not None else [c for c in df.columns if c != geom]
     dtype = df.schema[geom].dataType
@@ -80,7 +119,9 @@ def explode_geometry(df: DataFrame, geom: str = "geom", keep: list[str] | None =
         return _explode_binary(df, geom, keep)
     if isinstance(dtype, T.ArrayType):
         return _explode_array(df, geom, keep)
-    raise TypeError(f"geometry must be WKB binary or a vertex array, got {dtype.simpleString()}")
+    if isinstance(dtype, T.StringType):
+        return _explode_wkt(df, geom, keep)
+    raise TypeError(f"geometry must be WKB binary, WKT text or a vertex array, got {dtype.simpleString()}")
 
 
 def describe_geometry(df: DataFrame, geom: str = "geom", keep: list[str] | None = None) -> DataFrame:

@@ -106,6 +106,22 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 def read_ways(spark: SparkSession, source) -> DataFrame:
+    """Ways from a Parquet path, a JDBC option dict or a DataFrame.
+
+    A DataFrame keeps its geometry encoding (WKB binary, WKT text or a vertex
+    array) and its tags type (JSON text or a map).  For a JDBC source, select
+    the geometry as WKB (``ST_AsBinary``) and the UUID and tags as text in the
+    ``query`` option; ``partitionColumn``/``numPartitions`` spread the read.
+    """
+    if isinstance(source, dict):
+        source = spark.read.format("jdbc").options(**source).load()
+    if isinstance(source, DataFrame):
+        return source.select(
+            F.col("way_id").cast("bigint").alias("way_id"),
+            F.col("way_uuid").cast("string").alias("way_uuid"),
+            "geom",
+            "tags",
+        )
     return read_parquet(spark, source, WAYS_SCHEMA)
 
 
