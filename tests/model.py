@@ -103,3 +103,22 @@ def nodes(link_rows):
             best[nid] = key
         ways[nid].add(way_id)
     return {nid: (k[2], k[3], len(ways[nid])) for nid, k in best.items()}
+
+
+_POINT = re.compile(
+    r"^\s*(?:SRID\s*=\s*[0-9]+\s*;\s*)?POINT\s*(?:ZM|Z|M)?\s*\(\s*([-+]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][-+]?[0-9]+)?)"
+    r"\s+([-+]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][-+]?[0-9]+)?)(?:\s+[-+]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][-+]?[0-9]+)?){0,2}\s*\)\s*$",
+    re.IGNORECASE,
+)
+
+
+def point_winners(folder):
+    """Per layer-1 node id: (winning point_id, its tags text, number of points)."""
+    cells = defaultdict(list)
+    for r in {(r["point_id"], r["geom"], r["tags"]) for r in read_rows(folder, "points")}:
+        m = _POINT.match(r[1]) if r[1] is not None else None
+        if not m:
+            continue
+        lon, lat = float(m.group(1)), float(m.group(2))
+        cells[node_id(lon, lat, 1)].append((lon, lat, r[2] is None, r[2] or "", r[0], r[2]))
+    return {n: (min(v)[4], min(v)[5], len({p[4] for p in v})) for n, v in cells.items()}
