@@ -162,3 +162,20 @@ def written_elements(document: DataFrame) -> DataFrame:
         occurrences("<nd ").alias("ref_count"),
         occurrences("<tag ").alias("tag_count"),
     )
+
+
+def convert_from_settings(spark: SparkSession, settings: dict) -> dict:
+    """Runs ``convert`` from one settings mapping (for example loaded from JSON).
+
+    Keys: ``ways`` and ``points`` (sources; ``points`` optional), ``store``
+    (folder of the committed tables), ``xml`` (document path), and optional
+    ``resolution``, ``prime``, ``layer_key``, ``start_layer_key``, ``user``.
+    """
+    config = TopologyConfig(
+        resolution=int(settings.get("resolution", TopologyConfig.resolution)),
+        prime=int(settings.get("prime", TopologyConfig.prime)),
+        layer_key=settings.get("layer_key", TopologyConfig.layer_key),
+        start_layer_key=settings.get("start_layer_key", TopologyConfig.start_layer_key),
+    )
+    options = ExportOptions(user=settings.get("user", ExportOptions.user))
+    return convert(spark, settings["ways"], settings.get("points"), settings["store"], settings["xml"], config, options)

@@ -100,3 +100,19 @@ def test_rewrite_replaces_the_file(spark, tmp_path):
     with open(xml_path, encoding="utf-8") as f:
         assert f.read() == EXPECTED
     assert [n for n in os.listdir(tmp_path) if n.startswith("out.osm.")] == []
+
+
+def test_settings_run_matches(spark, tmp_path):
+    from spark_topology.plans.topology import convert_from_settings
+
+    ways, points = _inputs(spark)
+    ways_path, points_path = str(tmp_path / "ways.parquet"), str(tmp_path / "points.parquet")
+    ways.write.parquet(ways_path)
+    points.write.parquet(points_path)
+    settings = {"ways": ways_path, "points": points_path, "store": str(tmp_path / "s"), "xml": str(tmp_path / "n.osm"),
+                "resolution": 6, "prime": 8005121}
+    result = convert_from_settings(spark, settings)
+    assert result["topology"].nodes.count() == 8
+    with open(tmp_path / "n.osm", encoding="utf-8") as f:
+        text = f.read()
+    assert text.count("<node ") == 8 and text.count("<way ") == 4
