@@ -32,9 +32,30 @@ def distinct_rows(ways: DataFrame) -> DataFrame:
     return ways.select(F.col("way_id").cast("bigint").alias("way_id"), "way_uuid", "geom", "tags").distinct()
 
 
-def conflicting_way_ids(rows: DataFrame) -> DataFrame:
-    """``way_id`` values carried by two or more distinct rows."""
-    return rows.groupBy("way_id").agg(F.count(F.lit(1)).alias("n")).filter("n > 1").select("way_id")
+def conflicting_way_ids(ways: DataFrame) -> DataFrame:
+    """``way_id`` values carried by two or more distinct rows, decided exactly.
+
+    One aggregate per ``way_id`` over a 64-bit row hash moves only ids and
+    hashes.  Ids whose rows hash differently certainly carry different rows.
+    Ids with repeated rows that all hash alike (exact copies, or in theory a
+    collision) are the only ones whose full rows are compared.
+    """
+    rows = ways.select(F.col("way_id").cast("bigint").alias("way_id"), "way_uuid", "geom", "tags")
+    h = F.xxhash64("way_uuid", "geom", "tags")
+    stats = rows.groupBy("way_id").agg(
+        F.count(F.lit(1)).alias("n"), F.min(h).alias("lo"), F.max(h).alias("hi")
+    )
+    differ = stats.filter(F.col("lo") != F.col("hi")).select("way_id")
+    alike = stats.filter((F.col("n") > 1) & (F.col("lo") == F.col("hi"))).select("way_id")
+    checked = (
+        rows.join(alike, "way_id", "left_semi")
+        .distinct()
+        .groupBy("way_id")
+        .agg(F.count(F.lit(1)).alias("n"))
+        .filter("n > 1")
+        .select("way_id")
+    )
+    return differ.unionByName(checked)
 
 
 def annotate_ways(ways: DataFrame, config: TopologyConfig = TopologyConfig()) -> DataFrame:
@@ -45,7 +66,7 @@ def annotate_ways(ways: DataFrame, config: TopologyConfig = TopologyConfig()) ->
     shares the id), ``layer_invalid``, ``way_layer``, ``start_layer``.
     """
     rows = distinct_rows(ways)
-    conflicts = conflicting_way_ids(rows).withColumn("conflict", F.lit(True))
+    conflicts = conflicting_way_ids(ways).withColumn("conflict", F.lit(True))
     joined = rows.join(conflicts, "way_id", "left").select(
         "way_id",
         F.lower("way_uuid").alias("way_uuid"),
