@@ -169,7 +169,26 @@ def _described_rows(spark, folder) -> DataFrame:
     )
 
 
+def _split_and_store(spark: SparkSession, rows: DataFrame, name: str) -> DataFrame:
+    """Writes clean rows and quarantined rows (with their reason) as two tables of
+    one commit, then returns both, read back."""
+    from ..session import run_folder
+    from ..sources.store import TableStore
+
+    store = TableStore(spark, run_folder(spark, f"ingest-{name}"))
+    version = store.begin(keep=False)
+    clean = version.write(f"{name}_clean", rows.filter(F.col("reason").isNull()))
+    quarantined = version.write(f"{name}_quarantine", rows.filter(F.col("reason").isNotNull()))
+    version.publish({"source": name})
+    return clean.unionByName(quarantined)
+
+
 def ingest_ways(spark: SparkSession, folder: str) -> DataFrame:
+    """Decoded distinct way rows; clean and quarantined rows are stored apart."""
+    return _split_and_store(spark, ingest_way_rows(spark, folder), "ways")
+
+
+def ingest_way_rows(spark: SparkSession, folder: str) -> DataFrame:
     d = _described_rows(spark, folder)
     reason = (
         F.when(F.col("conflict"), F.lit("duplicate_way_id"))
@@ -316,7 +335,8 @@ def key_points(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def ingest_points(spark: SparkSession, folder: str) -> DataFrame:
-    return points.ingest_points(_points(spark, folder), CONFIG)
+    """Parsed distinct point rows; clean and quarantined rows are stored apart."""
+    return _split_and_store(spark, points.ingest_points(_points(spark, folder), CONFIG), "points")
 
 
 def shared_cell_points(spark: SparkSession, folder: str) -> DataFrame:

@@ -141,9 +141,11 @@ def convert(
     annotated.unpersist()
     if violations.limit(1).count() > 0:
         raise ValueError(f"topology has key violations; see {state['tables']['key_violations']}")
-    stored = read_topology(spark, store=TableStore(spark, store_root))
+    store = TableStore(spark, store_root)
+    stored = read_topology(spark, store=store)
     document, rejected = export_osm(stored, xml_path, options)
-    return {"state": state, "rejected": rejected, "topology": stored, "document": document}
+    state = store.commit({"rejected_elements": rejected}, meta={"kind": "topology", "exported": xml_path})
+    return {"state": state, "rejected": store.read("rejected_elements"), "topology": stored, "document": document}
 
 
 def written_elements(document: DataFrame) -> DataFrame:
