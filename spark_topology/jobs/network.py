@@ -310,8 +310,8 @@ def approx_frequent_tag_values(spark: SparkSession, folder: str, share: float =
         .select("way_id", F.to_json(F.array("tag_key", "tag_value")).alias("pair"))
         .distinct()
     )
-    totals = e.agg(F.count(F.lit(1)).alias("m"), F.countDistinct("way_id").alias("n")).first()
-    n_ways, n_entries = totals["n"], totals["m"]
+    n_entries = e.count()
+    n_ways = _ways(spark, folder).select("way_id").distinct().count()
     if not n_entries:
         return spark.createDataFrame([], "tag_key string, tag_value string, n_ways double")
     support = max(min(0.9 * share * n_ways / n_entries, 1.0), 1e-4)

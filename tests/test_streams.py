@@ -57,3 +57,17 @@ def test_approximate_estimates_within_bounds(spark, data_dir):
     for r in network.approx_vertex_quantiles(spark, folder).collect():
         lo, hi = max(0, int((r["q"] - 0.01) * n) - 1), min(n - 1, int((r["q"] + 0.01) * n) + 1)
         assert r["value"] in counts[lo : hi + 1]
+
+
+def test_frequent_tag_values_against_exact_counts(spark, data_dir):
+    folder = os.path.join(data_dir, "sf0.01")
+    entries = network._distinct_tag_entries(spark, folder).filter(F.col("tag_value").isNotNull())
+    n = network._ways(spark, folder).select("way_id").distinct().count()
+    exact = {
+        (r["tag_key"], r["tag_value"]): r["c"]
+        for r in entries.groupBy("tag_key", "tag_value").agg(F.countDistinct("way_id").alias("c")).collect()
+    }
+    got = {(r["tag_key"], r["tag_value"]): r["n_ways"] for r in network.approx_frequent_tag_values(spark, folder).collect()}
+    assert {p for p, c in exact.items() if c >= 0.01 * n} <= set(got)
+    assert all(exact[p] >= 0.009 * n for p in got)
+    assert all(abs(got[p] - exact[p]) <= 0.001 * n for p in got)
