@@ -59,3 +59,25 @@ def test_wkt_parts_and_empty(spark):
     assert len(got[2]) == 8 and got[2][4][0] == 2
     assert 3 not in got and 4 not in got
     assert got[5] == [(1, 1, 3.0, 4.0)]
+
+
+def _plan(df):
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_text_and_array_paths_stay_in_the_jvm(spark):
+    wkt = spark.createDataFrame([(1, "LINESTRING(0 0, 1 1)")], "id bigint, geom string")
+    arr = spark.createDataFrame([(1, [{"lon": 0.0, "lat": 0.0}])], "id bigint, geom array<struct<lon:double,lat:double>>")
+    for df in (wkt, arr):
+        plan = _plan(explode_geometry(df, keep=["id"]))
+        assert "MapInArrow" not in plan and "PythonUDF" not in plan and "BatchEvalPython" not in plan
+    binary = spark.createDataFrame([(1, encode_linestring([(0.0, 0.0)]))], "id bigint, geom binary")
+    assert "MapInArrow" in _plan(explode_geometry(binary, keep=["id"]))
+
+
+def test_vertex_explosion_adds_no_shuffle(spark):
+    for geom in ("LINESTRING(0 0, 1 1)",):
+        df = spark.createDataFrame([(1, geom)], "id bigint, geom string")
+        assert "Exchange" not in _plan(explode_geometry(df, keep=["id"]))
+    binary = spark.createDataFrame([(1, encode_linestring([(0.0, 0.0), (1.0, 1.0)]))], "id bigint, geom binary")
+    assert "Exchange" not in _plan(explode_geometry(binary, keep=["id"]))
