@@ -56,7 +56,46 @@ FROM topo_nodes JOIN n USING (node_id)
 HAVING count(*) > 0
 """
 
+_RENDERABLE = """
+good_nodes AS (SELECT node_id FROM topo_nodes GROUP BY node_id
+               HAVING count(*) = 1 AND NOT bool_or(lon IS NULL OR lat IS NULL)),
+good_ways AS (SELECT way_id FROM topo_ways GROUP BY way_id HAVING count(*) = 1),
+links AS (SELECT DISTINCT way_id, position, node_id FROM topo_way_nodes
+          WHERE node_id IN (SELECT node_id FROM good_nodes) AND way_id IN (SELECT way_id FROM good_ways))
+"""
+
+RESOLVE_WAY_NODES_SQL = "WITH" + _RENDERABLE + "SELECT way_id, position, node_id FROM links"
+
+COUNT_ELEMENTS_SQL = "WITH" + _RENDERABLE + """
+SELECT 'node' AS kind, (SELECT count(*) FROM topo_nodes) AS n_rows, (SELECT count(*) FROM good_nodes) AS n_written
+UNION ALL
+SELECT 'way', (SELECT count(*) FROM topo_ways), (SELECT count(DISTINCT way_id) FROM links)
+"""
+
+SLICE_ELEMENTS_SQL = "WITH" + _RENDERABLE + """
+SELECT way_id, CAST(count(*) AS INTEGER) AS n_refs FROM links GROUP BY way_id ORDER BY way_id LIMIT 5 OFFSET 10
+"""
+
+ORDER_ELEMENTS_SQL = "WITH" + _RENDERABLE + """,
+elements AS (SELECT 'node' AS kind, node_id AS id, 0 AS k FROM good_nodes
+             UNION ALL SELECT DISTINCT 'way', way_id, 1 FROM links)
+SELECT kind, id, row_number() OVER (ORDER BY k, id) AS seq FROM elements
+"""
+
+WINNING_CHANGES_SQL = """
+WITH c AS (SELECT DISTINCT ON (change_id) * FROM way_changes),
+r AS (SELECT *, row_number() OVER (PARTITION BY way_id ORDER BY version DESC, changed_at DESC, change_id DESC) AS rn FROM c)
+SELECT way_id, change_id, version, lower(action) AS action, changed_at,
+       CAST(coalesce(len(geom), 0) AS INTEGER) AS n_vertices, tags
+FROM r WHERE rn = 1
+"""
+
 ORACLES = {
+    "resolve_way_nodes": RESOLVE_WAY_NODES_SQL,
+    "count_elements": COUNT_ELEMENTS_SQL,
+    "slice_elements": SLICE_ELEMENTS_SQL,
+    "order_elements": ORDER_ELEMENTS_SQL,
+    "stream_way_changes": WINNING_CHANGES_SQL,
     "changeset_summary": CHANGESET_SUMMARY_SQL,
     "late_change_report": LATE_CHANGE_REPORT_SQL,
     "version_gap_report": VERSION_GAP_REPORT_SQL,

@@ -19,6 +19,11 @@ JOBS = {
     "duplicate_way_uuids": network.duplicate_way_uuids,
     "split_renderable": stored.split_renderable,
     "compute_bounds": stored.compute_bounds,
+    "resolve_way_nodes": stored.resolve_way_nodes,
+    "count_elements": stored.count_elements,
+    "slice_elements": stored.slice_elements,
+    "order_elements": stored.order_elements,
+    "stream_way_changes": streams.stream_way_changes,
 }
 
 
@@ -32,7 +37,7 @@ def test_job_equals_sql(spark, data_dir, name, scale):
     folder = os.path.join(data_dir, scale)
     con = duckdb.connect()
     con.execute("SET TimeZone='UTC'")
-    for t in ("ways", "way_changes", "topo_nodes", "topo_ways"):
+    for t in ("ways", "way_changes", "topo_nodes", "topo_ways", "topo_way_nodes"):
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{folder}/{t}.parquet')")
     want = sorted(map(_norm, con.execute(oracles.ORACLES[name]).fetchall()), key=repr)
     got = sorted(map(_norm, JOBS[name](spark, folder).collect()), key=repr)
