@@ -91,23 +91,3 @@ def layer_tags_invalid(tags: Column, layer_key: str, start_layer_key: str) -> Co
         raw = tags[key]
         bad = bad | (raw.isNotNull() & ~F.coalesce(layer_is_valid(raw), F.lit(False)))
     return bad
-
-
-def vertex_layer(
-    tags: Column,
-    position: Column,
-    layer_key: str,
-    start_layer_key: str,
-) -> Column:
-    """Layer of a vertex: start layer on the first vertex, else the way layer, else 1.
-
-    Null on every vertex of a way whose layer tags are invalid.
-    """
-    layer = layer_value(tags[layer_key])
-    start = layer_value(tags[start_layer_key])
-    chosen = F.when(position == F.lit(1), F.coalesce(start, layer, F.lit(1))).otherwise(
-        F.coalesce(layer, F.lit(1))
-    )
-    return F.when(layer_tags_invalid(tags, layer_key, start_layer_key), F.lit(None).cast("int")).otherwise(
-        chosen
-    )

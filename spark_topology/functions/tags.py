@@ -116,11 +116,3 @@ def ordered_entries(m: Column) -> Column:
         ),
     )
     return F.transform(F.array_sort(keyed), lambda e: F.struct(e["k"].alias("k"), e["v"].alias("v")))
-
-
-def tags_text(m: Column) -> Column:
-    """Canonical JSON text of a tag map, keys in stored order."""
-    entries = ordered_entries(m)
-    return F.when(m.isNull(), F.lit(None)).otherwise(
-        F.to_json(F.map_from_entries(F.transform(entries, lambda e: F.struct(e["k"], e["v"]))))
-    )

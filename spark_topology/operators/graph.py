@@ -41,16 +41,6 @@ def _fix(df: DataFrame) -> DataFrame:
     return fixed
 
 
-def consecutive_edges(links: DataFrame) -> DataFrame:
-    """Undirected edges ``(a, b)`` with ``a < b`` between consecutive links of each way."""
-    w = Window.partitionBy("way_id").orderBy("position", "node_id")
-    steps = links.select("way_id", "node_id", F.lead("node_id").over(w).alias("next_id")).filter(
-        F.col("next_id").isNotNull() & (F.col("next_id") != F.col("node_id"))
-    )
-    return steps.select(
-        F.least("node_id", "next_id").alias("a"), F.greatest("node_id", "next_id").alias("b")
-    ).distinct()
-
 
 def _star_edges(links: DataFrame) -> DataFrame:
     """``(src, dst)`` with ``src > dst``: every node of a way to the way's smallest node."""
