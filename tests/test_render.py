@@ -69,3 +69,23 @@ def test_render_ways_match(spark, odd):
         want[w] = "\n".join(lines)
     got = {r["way_id"]: r["xml"] for r in stored.render_ways(spark, odd).collect()}
     assert got == want
+
+
+def test_stored_violations_match_model(spark, odd):
+    nodes = model.read_rows(odd, "topo_nodes")
+    ways = model.read_rows(odd, "topo_ways")
+    links = model.read_rows(odd, "topo_way_nodes")
+    want = set()
+    n_ids = [r["node_id"] for r in nodes]
+    w_ids = [r["way_id"] for r in ways]
+    want |= {("topo_nodes", str(n), "duplicate_key") for n in set(n_ids) if n_ids.count(n) > 1}
+    want |= {("topo_nodes", str(r["node_id"]), "null_coordinate") for r in nodes if r["lon"] is None or r["lat"] is None}
+    want |= {("topo_ways", str(w), "duplicate_key") for w in set(w_ids) if w_ids.count(w) > 1}
+    keys = [(r["way_id"], r["node_id"], r["position"]) for r in links]
+    want |= {("topo_way_nodes", f"{w}/{n}/{p}", "duplicate_key") for (w, n, p) in set(keys) if keys.count((w, n, p)) > 1}
+    want |= {("topo_way_nodes", f"{w}/{n}/{p}", "missing_node") for (w, n, p) in keys if n not in set(n_ids)}
+    want |= {("topo_way_nodes", f"{w}/{n}/{p}", "missing_way") for (w, n, p) in keys if w not in set(w_ids)}
+    linked = {w for w, _, _ in keys}
+    want |= {("topo_ways", str(w), "no_links") for w in set(w_ids) if w not in linked}
+    got = {tuple(r) for r in stored.load_stored_topology(spark, odd).collect()}
+    assert got == want
