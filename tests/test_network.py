@@ -99,3 +99,25 @@ def test_hops_match_breadth_first_search(spark, folder):
             frontier = nxt
     got = {r["node_id"]: r["hops"] for r in graph.hop_distance_from_node(spark, folder).collect()}
     assert got == want
+
+
+def test_near_miss_endpoints_match_brute_force(spark, folder):
+    by_way = defaultdict(list)
+    for way_id, pos, nid, lon, lat in model.links(folder):
+        by_way[way_id].append((pos, nid, lon, lat))
+    ends = set()
+    for w, v in by_way.items():
+        v.sort()
+        for pos, nid, lon, lat in (v[0], v[-1]):
+            x, y = model.snap(lon), model.snap(lat)
+            layer = nid // (y + model.PRIME * (x + model.PRIME))
+            ends.add((w, nid, x, y, layer))
+    ends = sorted(ends)
+    want = set()
+    for i, a in enumerate(ends):
+        for b in ends[i + 1 :]:
+            if a[0] != b[0] and a[4] == b[4] and a[1] != b[1] and abs(a[2] - b[2]) <= 1 and abs(a[3] - b[3]) <= 1:
+                lo, hi = (a, b) if a[1] < b[1] else (b, a)
+                want.add((lo[1], lo[0], hi[1], hi[0]))
+    got = {tuple(r) for r in network.near_miss_endpoints(spark, folder).collect()}
+    assert got == want
