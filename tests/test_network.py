@@ -121,3 +121,27 @@ def test_near_miss_endpoints_match_brute_force(spark, folder):
                 want.add((lo[1], lo[0], hi[1], hi[0]))
     got = {tuple(r) for r in network.near_miss_endpoints(spark, folder).collect()}
     assert got == want
+
+
+def test_dead_ends_and_layers_match_brute_force(spark, folder):
+    links = model.links(folder)
+    by_way, ways_at = defaultdict(list), defaultdict(set)
+    layers = defaultdict(lambda: [set(), 0, set()])
+    for way_id, pos, nid, lon, lat in links:
+        by_way[way_id].append((pos, nid))
+        ways_at[nid].add(way_id)
+        x, y = model.snap(lon), model.snap(lat)
+        layer = nid // (y + model.PRIME * (x + model.PRIME))
+        entry = layers[layer]
+        entry[0].add(way_id)
+        entry[1] += 1
+        entry[2].add(nid)
+    want = set()
+    for w, v in by_way.items():
+        v.sort()
+        first, last = v[0][1], v[-1][1]
+        if len(v) >= 2 and first != last:
+            want |= {(n, w) for n in (first, last) if ways_at[n] == {w}}
+    assert {tuple(r) for r in network.dead_end_nodes(spark, folder).collect()} == want
+    got = {r["layer"]: (r["n_ways"], r["n_links"], r["n_nodes"]) for r in network.layer_summary(spark, folder).collect()}
+    assert got == {k: (len(v[0]), v[1], len(v[2])) for k, v in layers.items()}
