@@ -30,3 +30,21 @@ def test_way_class_counts_match_model(spark, odd):
         classes[cls].add(r[0])
     got = {r["way_class"]: r["n_ways"] for r in network.way_class_summary(spark, odd).collect()}
     assert got == {k: len(v) for k, v in classes.items()}
+
+
+def test_layer_tags_match_model(spark, odd):
+    rows = {(r["way_id"], r["tags"]) for r in model.read_rows(odd, "ways")}
+    want_int, want_bad = set(), set()
+    for way_id, text in rows:
+        tags = model.parse_tags(text) or {}
+        raw = tags.get(model.LAYER_KEY)
+        if raw is not None:
+            v = model.layer_value(raw)
+            want_int.add((way_id, raw, v, v is not None and v != 0))
+        for key in (model.LAYER_KEY, model.START_KEY):
+            raw = tags.get(key)
+            if raw is not None and not model.layer_value(raw):
+                want_bad.add((way_id, key, raw))
+    got_int = {tuple(r) for r in network.extract_int_tag(spark, odd).collect()}
+    assert got_int == want_int
+    assert {tuple(r) for r in network.invalid_layer_ways(spark, odd).collect()} == want_bad
