@@ -25,8 +25,6 @@ from pyspark.sql.window import Window
 
 from ..session import checkpoint_root
 
-_MAX_ROUNDS = 10_000
-
 
 def _fix(df: DataFrame) -> DataFrame:
     """Materialises ``df`` in the checkpoint folder and cuts its lineage.
@@ -41,7 +39,6 @@ def _fix(df: DataFrame) -> DataFrame:
     return fixed
 
 
-
 def _star_edges(links: DataFrame) -> DataFrame:
     """``(src, dst)`` with ``src > dst``: every node of a way to the way's smallest node."""
     low = links.groupBy("way_id").agg(F.min("node_id").alias("dst"))
@@ -75,19 +72,28 @@ def _small_star(edges: DataFrame) -> DataFrame:
     return moved.unionByName(kept).distinct()
 
 
+def smallest_reachable(edges: DataFrame) -> DataFrame:
+    """``(src, dst)``: every node on an edge but each component's smallest, with that smallest node.
+
+    ``edges`` holds undirected edges ``(src, dst)`` with ``src > dst``.  Rounds
+    end when the edges form stars: no centre hangs on another node, and no
+    node hangs on two centres.
+    """
+    edges = _fix(edges)
+    while True:
+        centres = edges.select(F.col("dst").alias("src")).distinct()
+        chained = edges.join(centres, "src", "left_semi").limit(1)
+        torn = edges.groupBy("src").agg(F.min("dst").alias("dst"), F.max("dst").alias("top")).filter("dst < top").limit(1)
+        if chained.select("src").unionByName(torn.select("src")).isEmpty():
+            return edges
+        edges = _fix(_small_star(_large_star(edges)))
+
+
 def connected_components(links: DataFrame) -> DataFrame:
     """``(node_id, component_id)``: the smallest node id of each node's component."""
-    edges = _fix(_star_edges(links))
-    for _ in range(_MAX_ROUNDS):
-        edges = _fix(_small_star(_large_star(edges)))
-        # Converged when every edge points at a root, i.e. the edges form stars.
-        unsettled = edges.join(edges.select(F.col("src").alias("dst")), "dst", "left_semi")
-        if unsettled.limit(1).count() == 0:
-            break
-    else:
-        raise RuntimeError("connected components did not converge")
+    stars = smallest_reachable(_star_edges(links))
     node_ids = links.select("node_id").distinct()
-    labels = edges.select(F.col("src").alias("node_id"), F.col("dst").alias("component_id"))
+    labels = stars.select(F.col("src").alias("node_id"), F.col("dst").alias("component_id"))
     return node_ids.join(labels, "node_id", "left").select(
         "node_id", F.coalesce("component_id", "node_id").alias("component_id")
     )
@@ -136,7 +142,7 @@ def hop_distances(links: DataFrame, source: int) -> DataFrame:
 
     dist = _fix(spark.createDataFrame([(source, 0)], "node_id bigint, hops bigint"))
     frontier = dist
-    for _ in range(_MAX_ROUNDS):
+    while True:
         reached = (
             frontier.join(graph, frontier.node_id == graph.a)
             .select(F.col("b").alias("node_id"), (F.col("hops") + F.col("w")).alias("hops"))
@@ -152,8 +158,6 @@ def hop_distances(links: DataFrame, source: int) -> DataFrame:
             break
         dist = _fix(dist.unionByName(improved).groupBy("node_id").agg(F.min("hops").alias("hops")))
         frontier = improved
-    else:
-        raise RuntimeError("hop distances did not converge")
 
     # Chain interiors: the nearer of the two key occurrences around them.
     marked = seq.withColumn("key_r", F.when(F.col("is_key"), F.col("r")))
