@@ -89,10 +89,11 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
     """
     rows = spark.read.schema(_SCHEMA).parquet(path)
     blocks = rows.groupBy("block").agg(F.sum("n_tokens").alias("n"))
-    # One row per written file: few enough for a running sum in one task.
+    # One short row per written file (some 10 MB for 100 TB): few enough for a running sum in one task
+    # and for a broadcast, which leaves the ids where they are.
     earlier = Window.orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
     bases = blocks.select("block", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("base"))
-    return rows.join(bases, "block").select(
+    return rows.join(F.broadcast(bases), "block").select(
         "doc_id", (F.col("base") + F.col("block_start")).alias("start"), "n_tokens", "tokens"
     )
 

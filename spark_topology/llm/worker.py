@@ -10,7 +10,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-SLICE_BYTES = 16 << 20
+SLICE_BYTES = 8 << 20
 
 
 def kept(key: tuple, make: Callable):
@@ -27,7 +27,7 @@ def kept(key: tuple, make: Callable):
 
 
 def text_slices(batches: Iterator[pa.RecordBatch], column: str = "text") -> Iterator[pa.RecordBatch]:
-    """Cuts batches so that each slice holds about 16 MB of text, or one longer row."""
+    """Cuts batches so that each slice holds about 8 MB of text, or one longer row."""
     for batch in batches:
         sizes = pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False)
         ends = np.cumsum(sizes, dtype=np.int64)
