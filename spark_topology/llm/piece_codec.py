@@ -22,6 +22,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
@@ -29,7 +30,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 from .worker import kept, text_slices, texts_of
 
 SPACE = "▁"
-KEPT_WORDS = 400_000
+KEPT_WORDS = 600_000
 _KEPT_PAIRS = 500_000
 _WORDS = re.compile(f"{SPACE}*[^{SPACE}\n]+|{SPACE}+|\n")
 
@@ -44,10 +45,13 @@ class PieceCodec:
         self.pieces = [model.id_to_piece(i) for i in range(model.get_piece_size())]
         special = [model.is_control(i) or model.is_unknown(i) for i in range(len(self.pieces))]
         self.byte_ids = {int(p[3:5], 16): i for i, p in enumerate(self.pieces) if model.is_byte(i)}
-        self.byte_of = {i: b for b, i in self.byte_ids.items()}
-        self.ids = {p: i for i, p in enumerate(self.pieces) if not special[i] and i not in self.byte_of}
+        written = [b"" if special[i] else p.encode("utf-8") for i, p in enumerate(self.pieces)]
+        for byte, i in self.byte_ids.items():
+            written[i] = bytes([byte])
+        self.bytes_of = pa.array(written, pa.large_binary())
+        silent = {*self.byte_ids.values(), *(i for i, s in enumerate(special) if s)}
+        self.ids = {p: i for i, p in enumerate(self.pieces) if i not in silent}
         self.score = {p: model.get_score(i) for p, i in self.ids.items()}
-        self.silent = {i for i, s in enumerate(special) if s}
         self.longest = max(map(len, self.ids))
         # Where one word's last character and the next space never share a piece, all paths meet.
         # The same holds around a line break that no piece contains.
@@ -139,15 +143,15 @@ class PieceCodec:
             out += ids
         return out
 
-    def decode(self, ids: list[int]) -> str:
-        """The text of ids; bytes that are not UTF-8 become replacement characters."""
-        out = bytearray()
-        for i in ids:
-            if i in self.byte_of:
-                out.append(self.byte_of[i])
-            elif i not in self.silent:
-                out += self.pieces[i].encode("utf-8")
-        return out.decode("utf-8", "replace").replace(SPACE, " ").removeprefix(" ")
+    def decode(self, ids: pa.ListArray) -> list[str]:
+        """The text of each row of ids; bytes that are not UTF-8 become replacement characters."""
+        taken = self.bytes_of.take(ids.flatten())
+        data, places = taken.buffers()[2] or b"", np.frombuffer(taken.buffers()[1], np.int64)[taken.offset :]
+        ends = np.concatenate([[0], np.cumsum(pc.fill_null(ids.value_lengths(), 0).to_numpy(zero_copy_only=False))])
+        cuts = (places[ends] if len(taken) else ends).tolist()
+        data = memoryview(data)
+        texts = (str(data[a:b], "utf-8", "replace") for a, b in zip(cuts, cuts[1:]))
+        return [t.replace(SPACE, " ").removeprefix(" ") for t in texts]
 
 
 def encode_pieces(documents: DataFrame, model_path: str) -> DataFrame:
@@ -176,7 +180,7 @@ def decode_pieces(encoded: DataFrame, model_path: str) -> DataFrame:
         for batch in batches:
             for at in range(0, len(batch), 500):
                 some = batch.slice(at, 500)
-                texts = [codec.decode(ids or []) for ids in some.column("ids").to_pylist()]
+                texts = codec.decode(some.column("ids"))
                 yield pa.RecordBatch.from_arrays([*some.columns, pa.array(texts, pa.string())], names=[*some.schema.names, "text"])
 
     rows = encoded.drop("text")

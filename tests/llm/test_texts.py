@@ -5,6 +5,7 @@ import os
 import random
 import re
 
+import pyarrow as pa
 import pytest
 import sentencepiece
 from pyspark.sql import functions as F
@@ -27,7 +28,7 @@ def test_streamed_ids_equal_the_library(model_path):
         assert codec.encode(text) == ids
         if text:
             assert list(codec.encode_word(piece_codec.SPACE + text.replace(" ", piece_codec.SPACE))) == ids
-        assert codec.decode(ids) == text
+    assert codec.decode(pa.array([library.encode(t) for t in texts], pa.list_(pa.int32()))) == texts
 
 
 def test_ids_are_given_out_before_the_text_ends(model_path):
