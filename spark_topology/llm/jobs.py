@@ -64,7 +64,7 @@ def encode_documents(spark: SparkSession, folder: str) -> DataFrame:
 def learn_toxicity(documents: DataFrame, labels: DataFrame) -> Tagger:
     """A tagger from the labelled documents, without the third held out for checks."""
     learnt = labels.select("doc_id", "toxic").filter(F.crc32(F.col("doc_id").cast("string")) % 3 != 1)
-    return train_tagger(documents.select("doc_id", "text").join(learnt, "doc_id"))
+    return train_tagger(documents, learnt)
 
 
 def score_documents(spark: SparkSession, folder: str) -> DataFrame:

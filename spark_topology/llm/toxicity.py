@@ -131,10 +131,16 @@ def _train_chain(kinds: np.ndarray, states: np.ndarray, n_kinds: int, rounds: in
     return value[:n_kinds], float(value[n_kinds]), value[-4:].reshape(2, 2)
 
 
-def train_tagger(labelled: DataFrame) -> Tagger:
-    """Learns from ``labelled`` (doc_id, text, toxic); uses at most ``SAMPLE_DOCUMENTS`` rows of each label."""
-    rows = labelled.select(F.xxhash64("doc_id").alias("turn"), "text", "toxic")
-    picked = [rows.filter(F.col("toxic") == label).orderBy("turn").limit(SAMPLE_DOCUMENTS).select("text").collect() for label in (0, 1)]
+def train_tagger(documents: DataFrame, labels: DataFrame) -> Tagger:
+    """Learns from ``documents`` (doc_id, text) and ``labels`` (doc_id, toxic); uses at most ``SAMPLE_DOCUMENTS`` labels of each kind."""
+    spark = documents.sparkSession
+    wanted = []
+    for label in (0, 1):  # ids alone are drawn, so only the sample's texts move
+        kind = labels.filter((F.col("toxic") == label) & F.col("doc_id").isNotNull())
+        wanted += kind.select("doc_id", "toxic").orderBy(F.xxhash64("doc_id")).limit(SAMPLE_DOCUMENTS).collect()
+    drawn = spark.createDataFrame(wanted, "doc_id bigint, toxic int")
+    rows = documents.select("doc_id", "text").join(F.broadcast(drawn), "doc_id").select("text", "toxic").collect()
+    picked = [[r for r in rows if r.toxic == label] for label in (0, 1)]
     texts = [sorted({r.text for r in some if r.text}) for some in picked]
     nothing = Tagger([], np.zeros(0), 0.0, np.zeros((2, 2)))
     if not all(texts):

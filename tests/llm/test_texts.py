@@ -128,7 +128,7 @@ def test_toxic_spans_and_held_out_accuracy(spark):
             words.insert(rng.randrange(len(words)), rng.choice(["Grumblor!", "zwackig", "zwackolen,"]))  # made-up insults
         rows.append((i, " ".join(words), int(toxic), "x"))
     table = spark.createDataFrame(rows, "doc_id long, text string, toxic int, toxicity string")
-    tagger = toxicity.train_tagger(table.filter("doc_id < 400"))
+    tagger = toxicity.train_tagger(table, table.filter("doc_id < 400"))
     odd = spark.createDataFrame([(None, None, None, None), (900, "", 0, ""), (901, "a " * 50000, 0, "")], table.schema)
     got = {r.doc_id: r for r in toxicity.score_toxicity(table.filter("doc_id >= 400").unionByName(odd), tagger).collect()}
     assert all((got[i].toxicity >= 0.7) == bool(t) for i, _, t, _ in rows[400:])
@@ -136,7 +136,7 @@ def test_toxic_spans_and_held_out_accuracy(spark):
         want = [m.span() for m in re.finditer("Grumblor|zwackig|zwackolen", text)]
         assert [(s.start, s.end) for s in got[i].toxic_spans] == want
     assert all(got[i].toxicity < 0.1 for i in (None, 900, 901))
-    nothing = toxicity.train_tagger(table.limit(0))
+    nothing = toxicity.train_tagger(table, table.limit(0))
     assert toxicity.score_toxicity(table.limit(5), nothing).filter("toxicity = 0").count() == 5
 
 
