@@ -84,7 +84,7 @@ def drop_null_values(m: Column) -> Column:
 
 
 def drop_empty_values(m: Column) -> Column:
-    return F.map_filter(m, lambda k, v: v != F.lit(""))
+    return F.map_filter(m, lambda k, v: v.isNull() | (v != F.lit("")))
 
 
 def exportable(m: Column) -> Column:

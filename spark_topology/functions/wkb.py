@@ -29,7 +29,6 @@ TYPE_NAMES = {
 _EWKB_Z = 0x80000000
 _EWKB_M = 0x40000000
 _EWKB_SRID = 0x20000000
-_MAX_DEPTH = 32
 
 
 class InvalidGeometry(ValueError):
@@ -44,12 +43,22 @@ def _coords(buf, pos, end, n, dims, dtype):
     return block[:, :2], stop
 
 
-def _geometry(buf, pos, end, parts, depth):
-    """Read one geometry at ``pos``; append each coordinate sequence to ``parts``.
+def _geometry(buf, pos, end, parts):
+    """Read one geometry at ``pos``, however deep its collections are nested.
 
-    Returns the position after the geometry and its outer type code.
+    Appends each coordinate sequence to ``parts``; returns the outer type code.
     """
-    if depth > _MAX_DEPTH or pos + 5 > end:
+    outer, to_read = None, 1
+    while to_read:
+        pos, kind, members = _member(buf, pos, end, parts)
+        outer = outer or kind
+        to_read += members - 1
+    return outer
+
+
+def _member(buf, pos, end, parts):
+    """The position after one geometry, its type code and how many members follow if it is a collection."""
+    if pos + 5 > end:
         raise InvalidGeometry("truncated header")
     order = buf[pos]
     if order == 1:
@@ -78,7 +87,7 @@ def _geometry(buf, pos, end, parts, depth):
         xy, pos = _coords(buf, pos, end, 1, dims, dtype)
         if not (np.isnan(xy[0, 0]) and np.isnan(xy[0, 1])):
             parts.append(xy)
-        return pos, kind
+        return pos, kind, 0
     if pos + 4 > end:
         raise InvalidGeometry("truncated count")
     (n,) = struct.unpack_from(uint, buf, pos)
@@ -86,7 +95,7 @@ def _geometry(buf, pos, end, parts, depth):
     if kind == 2:
         xy, pos = _coords(buf, pos, end, n, dims, dtype)
         parts.append(xy)
-        return pos, kind
+        return pos, kind, 0
     if kind == 3:
         for _ in range(n):
             if pos + 4 > end:
@@ -94,10 +103,8 @@ def _geometry(buf, pos, end, parts, depth):
             (k,) = struct.unpack_from(uint, buf, pos)
             xy, pos = _coords(buf, pos + 4, end, k, dims, dtype)
             parts.append(xy)
-        return pos, kind
-    for _ in range(n):
-        pos, _ = _geometry(buf, pos, end, parts, depth + 1)
-    return pos, kind
+        return pos, kind, 0
+    return pos, kind, n
 
 
 def header(buf: bytes) -> tuple[str | None, bool, bool]:
@@ -115,7 +122,7 @@ def header(buf: bytes) -> tuple[str | None, bool, bool]:
 def decode(buf: bytes):
     """Type code and list of (n, 2) coordinate arrays of one geometry."""
     parts: list[np.ndarray] = []
-    _, kind = _geometry(buf, 0, len(buf), parts, 0)
+    kind = _geometry(buf, 0, len(buf), parts)
     return kind, parts
 
 

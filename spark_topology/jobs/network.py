@@ -12,7 +12,9 @@ from ..functions import ids
 from ..functions import tags as tagfn
 from ..operators import audits, links, nodes, points, vertices, ways
 from ..plans.topology import build_topology
+from ..session import run_folder
 from ..sources import tables
+from ..sources.store import TableStore
 
 CONFIG = TopologyConfig()
 
@@ -103,8 +105,16 @@ def invalid_layer_ways(spark: SparkSession, folder: str) -> DataFrame:
     return bad.distinct()
 
 
+def _stored(spark: SparkSession, name: str, table: DataFrame) -> DataFrame:
+    """Stores ``table`` and returns it as read back."""
+    store = TableStore(spark, run_folder(spark, name.replace("_", "-")))
+    store.commit({name: table})
+    return store.read(name)
+
+
 def build_way_nodes(spark: SparkSession, folder: str) -> DataFrame:
-    return links.build_way_nodes(_ways(spark, folder), CONFIG)
+    """The link table, built and stored."""
+    return _stored(spark, "way_nodes", links.build_way_nodes(_ways(spark, folder), CONFIG))
 
 
 def build_nodes(spark: SparkSession, folder: str) -> DataFrame:
@@ -157,8 +167,8 @@ def duplicate_way_uuids(spark: SparkSession, folder: str) -> DataFrame:
 
 def check_keys(spark: SparkSession, folder: str) -> DataFrame:
     w = _ways(spark, folder)
-    link_df = links.build_way_nodes(w, CONFIG)
-    return audits.check_keys(ways.normalize_ways(w), link_df, nodes.build_nodes(link_df))
+    link_df = build_way_nodes(spark, folder)
+    return _stored(spark, "key_violations", audits.check_keys(ways.normalize_ways(w), link_df, nodes.build_nodes(link_df)))
 
 
 def _described_rows(spark, folder) -> DataFrame:
@@ -172,9 +182,6 @@ def _described_rows(spark, folder) -> DataFrame:
 def _split_and_store(spark: SparkSession, rows: DataFrame, name: str) -> DataFrame:
     """Writes clean rows and quarantined rows (with their reason) as two tables of
     one commit, then returns both, read back."""
-    from ..session import run_folder
-    from ..sources.store import TableStore
-
     store = TableStore(spark, run_folder(spark, f"ingest-{name}"))
     version = store.begin(keep=False)
     clean = version.write(f"{name}_clean", rows.filter(F.col("reason").isNull()))
@@ -297,6 +304,9 @@ def approx_vertex_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     ).select(F.col("e.q").cast("double").alias("q"), F.col("e.value").cast("bigint").alias("value"))
 
 
+_LEAST_SUPPORT = 1e-4  # Spark's frequent-items pass takes no less; every pair is counted then
+
+
 def approx_frequent_tag_values(spark: SparkSession, folder: str, share: float = 0.01) -> DataFrame:
     """Tag pairs on at least ``share`` of the ways.
 
@@ -314,9 +324,11 @@ def approx_frequent_tag_values(spark: SparkSession, folder: str, share: float =
     n_ways = _ways(spark, folder).select("way_id").distinct().count()
     if not n_entries:
         return spark.createDataFrame([], "tag_key string, tag_value string, n_ways double")
-    support = max(min(0.9 * share * n_ways / n_entries, 1.0), 1e-4)
-    candidates = e.stat.freqItems(["pair"], support).select(F.explode("pair_freqItems").alias("pair"))
-    counted = e.join(F.broadcast(candidates), "pair", "left_semi").groupBy("pair").agg(F.count(F.lit(1)).alias("c"))
+    support = min(0.9 * share * n_ways / n_entries, 1.0)
+    if support >= _LEAST_SUPPORT:
+        candidates = e.stat.freqItems(["pair"], support).select(F.explode("pair_freqItems").alias("pair"))
+        e = e.join(F.broadcast(candidates), "pair", "left_semi")
+    counted = e.groupBy("pair").agg(F.count(F.lit(1)).alias("c"))
     kv = F.from_json("pair", "array<string>")
     return counted.filter(F.col("c") >= F.lit(share * n_ways)).select(
         kv[0].alias("tag_key"), kv[1].alias("tag_value"), F.col("c").cast("double").alias("n_ways")
@@ -377,7 +389,12 @@ def point_match_summary(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def build_topology_nodes(spark: SparkSession, folder: str) -> DataFrame:
-    return build_topology(_ways(spark, folder), _points(spark, folder), CONFIG).topology.nodes
+    """Builds the network, stores its tables and the ways set aside together, and returns the stored nodes."""
+    build = build_topology(_ways(spark, folder), _points(spark, folder), CONFIG)
+    network = build.topology
+    store = TableStore(spark, run_folder(spark, "topology"))
+    store.commit({"nodes": network.nodes, "ways": network.ways, "links": network.way_nodes, "set_aside_ways": build.set_aside})
+    return store.read("nodes")
 
 
 def dropped_features(spark: SparkSession, folder: str) -> DataFrame:

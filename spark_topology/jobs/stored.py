@@ -30,7 +30,11 @@ def _topology(spark: SparkSession, folder: str) -> export.Topology:
 
 
 def split_renderable(spark: SparkSession, folder: str) -> DataFrame:
-    return export.split_renderable(_topology(spark, folder))
+    """Every stored element with the reason that keeps it out of a document; the rejected ones go to a report."""
+    store = TableStore(spark, run_folder(spark, "renderable"))
+    elements = store.begin().write("elements", export.split_renderable(_topology(spark, folder)))
+    store.commit({"rejected_elements": elements.filter("reason is not null")})
+    return elements
 
 
 def resolve_way_nodes(spark: SparkSession, folder: str) -> DataFrame:

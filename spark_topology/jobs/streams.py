@@ -3,7 +3,6 @@ what the run left in its tables."""
 
 from __future__ import annotations
 
-import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,7 +11,7 @@ from ..operators.ranks import with_global_rank
 from ..plans.topology import convert, written_elements
 from ..session import run_folder
 from ..sources import tables
-from ..sources.store import TableStore
+from ..sources.store import TableStore, is_folder
 from ..streaming import feed as feedstream
 from .stored import EXPORT_OPTIONS
 
@@ -21,7 +20,7 @@ FEED_FILE = "way_changes.parquet"
 
 def _feed_stream(spark: SparkSession, folder: str) -> DataFrame:
     path = tables.table_path(folder, "way_changes")
-    if os.path.isdir(path):
+    if is_folder(spark, path):
         return feedstream.read_feed_stream(spark, path)
     return feedstream.read_feed_stream(spark, folder, file_glob=FEED_FILE)
 

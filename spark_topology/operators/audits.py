@@ -107,9 +107,9 @@ def node_id_collisions(cells: DataFrame) -> DataFrame:
 def near_miss_endpoints(cells: DataFrame) -> DataFrame:
     """Unconnected way ends of different ways in neighbouring cells on one layer.
 
-    Each end is joined against the ends keyed by the nine cells around it,
-    an equi-join on ``(layer, x, y)``, so no pairs are formed beyond true
-    neighbours.
+    Each end is joined against the ends in four of the eight cells around it,
+    an equi-join on ``(layer, x, y)``; the other four find the same pairs from
+    their side.  Ends in one cell share a node and form no pairs.
     """
     ends = way_ends(cells.select("way_id", "position", "node_id"))
     end_links = cells.join(
@@ -118,7 +118,7 @@ def near_miss_endpoints(cells: DataFrame) -> DataFrame:
         "left_semi",
     ).select("way_id", "node_id", "x", "y", "layer").distinct()
     offsets = F.explode(
-        F.array(*[F.struct(F.lit(dx).alias("dx"), F.lit(dy).alias("dy")) for dx in (-1, 0, 1) for dy in (-1, 0, 1)])
+        F.array(*[F.struct(F.lit(dx).alias("dx"), F.lit(dy).alias("dy")) for dx, dy in ((0, 1), (1, -1), (1, 0), (1, 1))])
     )
     probes = end_links.select(
         F.col("way_id").alias("way_a"),
@@ -132,9 +132,13 @@ def near_miss_endpoints(cells: DataFrame) -> DataFrame:
         F.col("way_id").alias("way_b"), F.col("node_id").alias("node_b"), "layer", "x", "y"
     )
     pairs = probes.join(other, ["layer", "x", "y"]).filter(
-        (F.col("way_a") != F.col("way_b")) & (F.col("node_a") < F.col("node_b"))
+        (F.col("way_a") != F.col("way_b")) & (F.col("node_a") != F.col("node_b"))
     )
-    return pairs.select("node_a", "way_a", "node_b", "way_b").distinct()
+    ends_of = [F.struct(F.col(f"node_{k}").alias("n"), F.col(f"way_{k}").alias("w")) for k in "ab"]
+    low, high = F.least(*ends_of), F.greatest(*ends_of)
+    return pairs.select(low.alias("l"), high.alias("h")).select(
+        F.col("l.n").alias("node_a"), F.col("l.w").alias("way_a"), F.col("h.n").alias("node_b"), F.col("h.w").alias("way_b")
+    ).distinct()
 
 
 def duplicate_way_uuids(ways: DataFrame) -> DataFrame:

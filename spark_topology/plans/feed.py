@@ -12,18 +12,24 @@ from pyspark.sql import functions as F
 
 from ..config import TopologyConfig
 from ..operators import changes as ch
-from ..sources.store import TableStore
+from ..sources.store import TableStore, Version
 from .topology import build_topology
 
 WINNER_COLUMNS = ["way_id"] + ch.CHANGE_FIELDS
 
 
 def merge_way_changes(spark: SparkSession, store: TableStore, base_ways: DataFrame, feed: DataFrame) -> dict:
-    """Merges not-yet-applied changes into the stored snapshot.
+    """Merges not-yet-applied changes into the stored snapshot and makes it current."""
+    version = _merged(store, base_ways, feed)[0]
+    return version.publish({"step": "merge"})
+
+
+def _merged(store: TableStore, base_ways: DataFrame, feed: DataFrame) -> tuple[Version, DataFrame, DataFrame]:
+    """A version with not-yet-applied changes merged, not yet current; its snapshot and changed ways.
 
     Stored: ``base_ways`` (the input the snapshot started from), ``winners``
     (winning change per way so far), ``applied`` (change ids) and
-    ``snapshot``.  Returns the store state and the ids of changed ways.
+    ``snapshot``.
     """
     if not store.has("base_ways"):
         store.commit({"base_ways": base_ways.select("way_id", "way_uuid", "geom", "tags")}, meta={"step": "init"})
@@ -40,11 +46,10 @@ def merge_way_changes(spark: SparkSession, store: TableStore, base_ways: DataFra
         applied = store.read("applied").unionByName(applied)
     snapshot = ch.snapshot_rows(store.read("base_ways"), winners)
     changed = new.select("way_id").distinct()
-    state = store.commit(
-        {"winners": winners, "applied": applied, "snapshot": snapshot, "changed_ways": changed},
-        meta={"step": "merge"},
-    )
-    return state
+    version = store.begin()
+    for name, table in {"winners": winners, "applied": applied}.items():
+        version.write(name, table)
+    return version, version.write("snapshot", snapshot), version.write("changed_ways", changed)
 
 
 def refresh_topology(
@@ -54,9 +59,14 @@ def refresh_topology(
     feed: DataFrame,
     points_df: DataFrame | None,
     config: TopologyConfig = TopologyConfig(),
+    meta: dict | None = None,
 ) -> dict:
     """Keeps stored links and nodes equal to a full build of the merged snapshot,
-    recomputing only what the changed ways touch."""
+    recomputing only what the changed ways touch.
+
+    The applied changes, the snapshot, the links and the nodes become current
+    together, so a run that stops half-way is repeated in full.
+    """
     if not store.has("links"):
         build = build_topology(base_ways, points_df, config)
         store.commit(
@@ -67,11 +77,11 @@ def refresh_topology(
             },
             meta={"step": "full build"},
         )
-    merge_way_changes(spark, store, base_ways, feed)
-    changed = store.read("changed_ways")
-    snapshot = store.read("snapshot")
+    version, snapshot, changed = _merged(store, base_ways, feed)
     new_links = ch.snapshot_links(snapshot.join(changed, "way_id", "left_semi"), config)
     all_links, all_nodes = ch.refresh_nodes(
         store.read("links"), new_links, store.read("nodes"), changed, points_df, config
     )
-    return store.commit({"links": all_links, "nodes": all_nodes}, meta={"step": "refresh"})
+    version.write("links", all_links)
+    version.write("nodes", all_nodes)
+    return version.publish({"step": "refresh", **(meta or {})})

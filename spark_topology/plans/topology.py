@@ -137,10 +137,10 @@ def convert(
     stored_ways = version.write("topo_ways", stored_form["topo_ways"])
     version.write("set_aside_ways", ways.set_aside_ways(annotated))
     violations = version.write("key_violations", audits.check_keys(stored_ways, stored_links, stored_nodes))
-    state = version.publish({"kind": "topology"})
     annotated.unpersist()
-    if violations.limit(1).count() > 0:
-        raise ValueError(f"topology has key violations; see {state['tables']['key_violations']}")
+    if violations.limit(1).count() > 0:  # the earlier tables stay current
+        raise ValueError(f"topology has key violations; see {version.paths['key_violations']}")
+    version.publish({"kind": "topology"})
     store = TableStore(spark, store_root)
     stored = read_topology(spark, store=store)
     document, rejected = export_osm(stored, xml_path, options)

@@ -24,6 +24,12 @@ def _jvm_fs(spark: SparkSession, path: str):
     return jvm, conf, p, p.getFileSystem(conf)
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether ``path``, in any file system Spark reads, is a folder."""
+    _, _, p, fs = _jvm_fs(spark, path)
+    return fs.exists(p) and fs.getFileStatus(p).isDirectory()
+
+
 def write_text_atomically(spark: SparkSession, path: str, text: str) -> None:
     """Writes ``text`` to ``path`` through a temporary file and an atomic rename that replaces it."""
     jvm, conf, target, fs = _jvm_fs(spark, path)

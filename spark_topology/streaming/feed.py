@@ -139,11 +139,9 @@ def start_topology_refresh(
             return
         batch = batch.persist()
         try:
-            feedplan.refresh_topology(spark, store, base_ways, batch, points_df, config)
+            feedplan.refresh_topology(spark, store, base_ways, batch, points_df, config, {"batch_id": batch_id})
         finally:
             batch.unpersist()
-        current = store.current()
-        store.commit({}, meta={**current.get("meta", {}), "batch_id": batch_id})
 
     writer = feed.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
