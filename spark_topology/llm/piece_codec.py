@@ -30,8 +30,8 @@ from pyspark.sql.types import StringType, StructField, StructType
 from .worker import kept, text_slices, texts_of
 
 SPACE = "▁"
-KEPT_WORDS = 600_000
-_KEPT_PAIRS = 500_000
+KEPT_WORDS = 1_000_000
+_KEPT_PAIRS = 1_000_000
 _WORDS = re.compile(f"{SPACE}*[^{SPACE}\n]+|{SPACE}+|\n")
 
 
@@ -57,18 +57,27 @@ class PieceCodec:
         # The same holds around a line break that no piece contains.
         joined = re.compile(f"[^{SPACE}]{SPACE}|\n")
         self.parts_at_space = not any(map(joined.search, self.ids))
+        self.grown: dict[str, list[tuple[float, str, str]] | None] = {}
         self.fits: dict[tuple[str, str], bool] = {}
         self.words: dict[str, tuple[int, ...]] = {}
 
-    def _merged(self, text: str) -> list[str]:
-        """A short text merged from single characters, the best pair first."""
-        parts = list(text)
-        while len(parts) > 1:
-            best = max(range(len(parts) - 1), key=lambda i: (self.score.get(parts[i] + parts[i + 1], -np.inf), -i))
-            if parts[best] + parts[best + 1] not in self.score:
-                break
-            parts[best : best + 2] = [parts[best] + parts[best + 1]]
-        return parts
+    def _merges(self, piece: str) -> list[tuple[float, str, str]] | None:
+        """How a piece grows from its characters, the best pair first; null if it never does.
+
+        Each step holds its score and the first and last part after it.
+        """
+        if piece not in self.grown:
+            parts, steps = list(piece), []
+            while len(parts) > 1:
+                scores = [self.score.get(a + b, -np.inf) for a, b in zip(parts, parts[1:])]
+                best = max(scores)
+                if best == -np.inf:
+                    break
+                at = scores.index(best)
+                parts[at : at + 2] = [parts[at] + parts[at + 1]]
+                steps.append((best, parts[0], parts[-1]))
+            self.grown[piece] = steps if len(parts) == 1 else None
+        return self.grown[piece]
 
     def _stays(self, left: str, right: str) -> bool:
         """Whether two neighbouring pieces stay as they are when merged alone."""
@@ -76,24 +85,56 @@ class PieceCodec:
         if key not in self.fits:
             if len(self.fits) >= _KEPT_PAIRS:
                 self.fits.clear()
-            self.fits[key] = self._merged(left + right) == [p for p in key if p]
+            self.fits[key] = self._apart(left, right)
         return self.fits[key]
 
+    def _apart(self, left: str, right: str) -> bool:
+        """Whether no merge across the boundary is ever the best while both pieces grow."""
+        grows = [self._merges(piece) if len(piece) > 1 else [] for piece in (left, right)]
+        if None in grows:
+            return False
+        if not left:
+            return True
+        (before, after), end, first, i, j = grows, left[-1], right[0], 0, 0
+        while True:
+            across = self.score.get(end + first, -np.inf)
+            next_left = before[i][0] if i < len(before) else -np.inf
+            next_right = after[j][0] if j < len(after) else -np.inf
+            if across > next_left and across >= next_right:  # of equal pairs the leftmost merges first
+                return False
+            if next_left == next_right == -np.inf:
+                return True
+            if next_left >= next_right:
+                end, i = before[i][2], i + 1
+            else:
+                first, j = after[j][1], j + 1
+
+    def _extend(self, last: dict[int, str], text: str, start: int, done: int, stop: int) -> None:
+        """Finds the piece that ends at each position after ``done`` up to ``stop`` on its one path."""
+        ids, fits, longest = self.ids, self.fits, self.longest
+        for end in range(done + 1, stop + 1):
+            least = end - longest if end - longest > start else start
+            begin = end - 1
+            piece = text[begin]
+            while True:
+                stays = fits.get((last[begin], piece))
+                if self._stays(last[begin], piece) if stays is None else stays:
+                    break
+                begin -= 1
+                while text[begin:end] not in ids and begin > least:
+                    begin -= 1
+                piece = text[begin:end]
+            last[end] = piece
+
     def stream(self, text: str) -> Iterator[str]:
         """The pieces of ``text`` in order, each given out as soon as it is certain."""
         last: dict[int, str] = {0: ""}  # position -> piece that ends there on its one path
-        start, ids, fits = 0, self.ids, self.fits
-        for end in range(1, len(text) + 1):
-            for begin in range(end - 1, max(start, end - self.longest) - 1, -1):
-                piece = text[begin:end]
-                if (piece in ids or begin == end - 1) and begin in last:
-                    before = last[begin]
-                    stays = fits.get((before, piece))
-                    if self._stays(before, piece) if stays is None else stays:
-                        last[end] = piece
-                        break
-            if end - start >= 2 * self.longest:
-                start = yield from self._commit(last, start, end)
+        start = done = 0
+        while len(text) - start > 2 * self.longest:
+            stop = max(done + 1, start + 2 * self.longest)
+            self._extend(last, text, start, done, stop)
+            start, done = (yield from self._commit(last, start, stop)), stop
+        self._extend(last, text, start, done, len(text))
         yield from self._path(last, start, len(text))
 
     def _path(self, last: dict[int, str], start: int, end: int) -> list[str]:
@@ -118,9 +159,10 @@ class PieceCodec:
 
     def encode_word(self, word: str) -> tuple[int, ...]:
         found: list[int] = []
+        ids = self.ids
         for piece in self.stream(word):
-            if piece in self.ids:
-                found.append(self.ids[piece])
+            if piece in ids:
+                found.append(ids[piece])
             else:
                 found += [self.byte_ids[b] for b in piece.encode("utf-8")]
         return tuple(found)
