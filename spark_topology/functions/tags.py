@@ -39,11 +39,17 @@ def last_value_wins(m: Column) -> Column:
 def parse_object(text: Column | str) -> Column:
     """JSON object text to a tag map; null when null, not an object or not JSON.
 
+    The parser stops after the first complete value, so the text is read as
+    the first element of a list that must close right behind it.
+
     Repeated keys are still present; pass the result through
     ``last_value_wins`` (``with_tag_map`` does both in two projections so the
     JSON is parsed once).
     """
-    return F.from_json(_col(text), TAG_MAP, _JSON_OPTIONS)
+    listed = F.concat(F.lit("["), _col(text), F.lit(",null]"))
+    parsed = F.from_json(listed, f"array<{TAG_MAP}>", _JSON_OPTIONS)
+    whole = lambda a: F.when((F.size(a) == 2) & F.get(a, F.lit(1)).isNull(), F.get(a, F.lit(0)))
+    return F.transform(F.array(parsed), whole)[0]
 
 
 def normalize_tags(text: Column | str) -> Column:
@@ -51,12 +57,6 @@ def normalize_tags(text: Column | str) -> Column:
     return F.coalesce(last_value_wins(parse_object(text)), empty_tags())
 
 
-def is_bad_tags(text: Column | str) -> Column:
-    """True when tags text is present but is not a JSON object."""
-    c = _col(text)
-    return c.isNotNull() & parse_object(c).isNull()
-
-
 def with_tag_map(df: DataFrame, source: str, target: str, null_when_bad: bool = False) -> DataFrame:
     """Adds ``target``, the tag map of column ``source`` (JSON text or a map).
 

@@ -11,7 +11,7 @@ from ..config import TopologyConfig
 from ..functions import ids
 from ..functions import tags as tagfn
 from ..operators import audits, links, nodes, points, vertices, ways
-from ..plans.topology import build_topology
+from ..plans.topology import build_from_names, build_topology, write_topology
 from ..session import run_folder
 from ..sources import tables
 from ..sources.store import TableStore
@@ -223,7 +223,7 @@ def geometry_kind_profile(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _distinct_tag_entries(spark, folder) -> DataFrame:
-    rows = tagfn.with_tag_map(_ways(spark, folder).distinct(), "tags", "m")
+    rows = tagfn.with_tag_map(_ways(spark, folder).select("way_id", "tags").distinct(), "tags", "m")
     return rows.select("way_id", F.explode("m").alias("tag_key", "tag_value"))
 
 
@@ -391,12 +391,21 @@ def point_match_summary(spark: SparkSession, folder: str) -> DataFrame:
 def build_topology_nodes(spark: SparkSession, folder: str) -> DataFrame:
     """Builds the network, stores its tables and the ways set aside together, and returns the stored nodes."""
     build = build_topology(_ways(spark, folder), _points(spark, folder), CONFIG)
-    network = build.topology
     store = TableStore(spark, run_folder(spark, "topology"))
-    store.commit({"nodes": network.nodes, "ways": network.ways, "links": network.way_nodes, "set_aside_ways": build.set_aside})
+    write_topology(build, store)
     return store.read("nodes")
 
 
+def build_named_tables(spark: SparkSession, settings: dict) -> DataFrame:
+    """Builds the network between tables known by name and returns its nodes with their number of ways.
+
+    See ``plans.topology.build_from_names`` for the settings.
+    """
+    build_from_names(spark, settings, TableStore(spark, run_folder(spark, "named-topology")))
+    linked = nodes.node_way_counts(spark.table(settings["links"])).select("node_id", "n_ways")
+    return spark.table(settings["nodes"]).select("node_id", "lon", "lat", "tags").join(linked, "node_id")
+
+
 def dropped_features(spark: SparkSession, folder: str) -> DataFrame:
     annotated = _annotated(spark, folder)
     link_df = links.build_way_nodes(_ways(spark, folder), CONFIG, annotated)

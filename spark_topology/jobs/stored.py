@@ -104,7 +104,8 @@ def render_ways(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def assemble_document(spark: SparkSession, folder: str) -> DataFrame:
-    return export.assemble_document(_topology(spark, folder), EXPORT_OPTIONS)
+    """Writes the document of the stored tables and returns its sections."""
+    return _write_document(spark, folder)[0]
 
 
 def load_stored_topology(spark: SparkSession, folder: str) -> DataFrame:
@@ -150,25 +151,30 @@ def stored_violations(topo: export.Topology) -> DataFrame:
     return out.distinct()
 
 
-def _write_document(spark: SparkSession, folder: str) -> str:
-    target = run_folder(spark, "osm-export") + ".osm"
+def _write_document(spark: SparkSession, folder: str) -> tuple[DataFrame, str]:
+    """The sections of the document, and the path of the file written from them."""
+    root = run_folder(spark, "osm-export")
     document = export.assemble_document(_topology(spark, folder), EXPORT_OPTIONS)
-    osm_xml.write_osm_xml(document, target)
+    sections, target = TableStore(spark, root).begin().write("sections", document), f"{root}/network.osm"
+    osm_xml.write_osm_xml(sections, target)
     osm_xml.check_well_formed(spark, target)
-    return target
+    return sections, target
 
 
 def read_osm_document(spark: SparkSession, folder: str) -> DataFrame:
     """Writes the document of the stored tables, checks it is well-formed and reads it back."""
-    path = _write_document(spark, folder)
-    return osm_xml.read_osm_document(spark, path).drop("tags")
+    return osm_xml.read_osm_document(spark, _write_document(spark, folder)[1]).drop("tags")
+
+
+def export_osm_xml_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Writes the document and returns its lines, numbered from 1: ``line_no, text``."""
+    lines = osm_xml.placed_lines(spark, _write_document(spark, folder)[1])
+    return osm_xml.numbered_lines(TableStore(spark, run_folder(spark, "osm-lines")).begin().write("lines", lines))
 
 
 def export_osm_xml(spark: SparkSession, folder: str) -> DataFrame:
-    """Writes the document and returns its lines in order: ``(line_no, line)``."""
-    path = _write_document(spark, folder)
-    lines = spark.read.text(path).select(F.col("value").alias("line"))
-    return lines.withColumn("n_chars", F.length("line"))
+    """Writes the document and returns its numbered lines with their lengths."""
+    return export_osm_xml_lines(spark, folder).withColumn("n_chars", F.length("text"))
 
 
 def merge_tags(spark: SparkSession, folder: str) -> DataFrame:

@@ -15,6 +15,7 @@ from pyspark.sql import types as T
 from ..config import TopologyConfig
 from ..functions import ids, tags
 from .nodes import point_rank_key
+from .vertices import with_only_vertex
 
 # A number as WKT writes it, and a point with an optional SRID prefix and an
 # optional Z/M value (read but ignored); case and blanks do not matter.
@@ -34,7 +35,7 @@ def wkt_point_lat(c: Column) -> Column:
 
 
 def point_coordinates(points: DataFrame) -> DataFrame:
-    """Adds ``lon, lat`` from a WKT, ``struct<lon,lat>`` or ``lon``/``lat`` geometry.
+    """Adds ``lon, lat`` from a WKT, WKB, ``struct<lon,lat>`` or ``lon``/``lat`` geometry.
 
     Null, EMPTY or unparseable geometry gives null coordinates.
     """
@@ -47,7 +48,9 @@ def point_coordinates(points: DataFrame) -> DataFrame:
         )
     if isinstance(dtype, T.StructType):
         return points.withColumn("lon", F.col("geom.lon")).withColumn("lat", F.col("geom.lat"))
-    raise TypeError(f"point geometry must be WKT text or struct<lon,lat>, got {dtype.simpleString()}")
+    if isinstance(dtype, T.BinaryType):
+        return with_only_vertex(points)
+    raise TypeError(f"point geometry must be WKT text, WKB or struct<lon,lat>, got {dtype.simpleString()}")
 
 
 def distinct_points(points: DataFrame) -> DataFrame:

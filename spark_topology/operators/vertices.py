@@ -8,6 +8,7 @@ point, line or ring it belongs to) and its running ``position`` from 1.
 
 from __future__ import annotations
 
+import numpy as np
 import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
@@ -124,6 +125,27 @@ def explode_geometry(df: DataFrame, geom: str = "geom", keep: list[str] | None =
     raise TypeError(f"geometry must be WKB binary, WKT text or a vertex array, got {dtype.simpleString()}")
 
 
+def with_only_vertex(df: DataFrame, geom: str = "geom") -> DataFrame:
+    """Adds ``lon, lat`` of binary geometry with exactly one vertex, else nulls."""
+    out_schema = T.StructType([*df.schema.fields, T.StructField("lon", T.DoubleType()), T.StructField("lat", T.DoubleType())])
+
+    def locate(batches):
+        for batch in batches:
+            row, _, _, lon, lat = explode_batch(batch.column(geom))
+            row = np.asarray(row, np.int64)
+            alone = np.bincount(row, minlength=len(batch))[row] == 1
+            cols = []
+            for values in (lon, lat):
+                placed = np.zeros(len(batch))
+                placed[row[alone]] = np.asarray(values)[alone]
+                missing = np.ones(len(batch), bool)
+                missing[row[alone]] = False
+                cols.append(pa.array(placed, mask=missing))
+            yield pa.RecordBatch.from_arrays([*batch.columns, *cols], names=out_schema.names)
+
+    return df.mapInArrow(locate, out_schema)
+
+
 def describe_geometry(df: DataFrame, geom: str = "geom", keep: list[str] | None = None) -> DataFrame:
     """Adds ``geom_type, n_vertices, n_parts, byte_order, has_srid, has_z`` per row."""
     keep = keep if keep is not None else [c for c in df.columns if c != geom]

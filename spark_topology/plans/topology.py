@@ -67,15 +67,28 @@ def _stored_form(topo: Topology) -> dict[str, DataFrame]:
     }
 
 
-def write_topology(build: Build, store: TableStore, violations: DataFrame | None = None) -> dict:
-    """Replaces the stored nodes, ways and links (and the set-aside report) in one commit."""
-    tabs = _stored_form(build.topology)
-    tabs["set_aside_ways"] = build.set_aside
-    if violations is not None:
-        tabs["key_violations"] = violations
+def write_topology(build: Build, store: TableStore) -> dict:
+    """Replaces the stored nodes, ways, links and the report of ways set aside in one commit."""
+    network = build.topology
+    tabs = {"nodes": network.nodes, "ways": network.ways, "links": network.way_nodes, "set_aside_ways": build.set_aside}
     return store.commit(tabs, meta={"kind": "topology"}, keep=False)
 
 
+def build_from_names(spark: SparkSession, settings: dict, store: TableStore) -> None:
+    """Builds the network from and to tables that the session's catalog knows by name.
+
+    Settings: ``source_ways`` and ``source_points`` name the inputs; ``nodes``,
+    ``ways`` and ``links`` the outputs; ``resolution`` and ``prime`` are optional.
+    The outputs are views on the new version in ``store``; what they showed
+    before stays on disk.
+    """
+    ways_df = tables.read_ways(spark, {"table": settings["source_ways"]})
+    points_df = tables.read_points(spark, {"table": settings["source_points"]})
+    write_topology(build_topology(ways_df, points_df, _config(settings)), store)
+    for name in ("nodes", "ways", "links"):
+        spark.sql(f"CREATE OR REPLACE VIEW {settings[name]} AS SELECT * FROM parquet.`{store.path(name)}`")
+
+
 def read_topology(spark: SparkSession, folder: str | None = None, store: TableStore | None = None) -> Topology:
     """Stored tables with their explicit schemas, from a folder of tables or a store."""
     if store is not None:
@@ -166,6 +179,15 @@ def written_elements(document: DataFrame) -> DataFrame:
     )
 
 
+def _config(settings: dict) -> TopologyConfig:
+    return TopologyConfig(
+        resolution=int(settings.get("resolution", TopologyConfig.resolution)),
+        prime=int(settings.get("prime", TopologyConfig.prime)),
+        layer_key=settings.get("layer_key", TopologyConfig.layer_key),
+        start_layer_key=settings.get("start_layer_key", TopologyConfig.start_layer_key),
+    )
+
+
 def convert_from_settings(spark: SparkSession, settings: dict) -> dict:
     """Runs ``convert`` from one settings mapping (for example loaded from JSON).
 
@@ -173,11 +195,5 @@ def convert_from_settings(spark: SparkSession, settings: dict) -> dict:
     (folder of the committed tables), ``xml`` (document path), and optional
     ``resolution``, ``prime``, ``layer_key``, ``start_layer_key``, ``user``.
     """
-    config = TopologyConfig(
-        resolution=int(settings.get("resolution", TopologyConfig.resolution)),
-        prime=int(settings.get("prime", TopologyConfig.prime)),
-        layer_key=settings.get("layer_key", TopologyConfig.layer_key),
-        start_layer_key=settings.get("start_layer_key", TopologyConfig.start_layer_key),
-    )
     options = ExportOptions(user=settings.get("user", ExportOptions.user))
-    return convert(spark, settings["ways"], settings.get("points"), settings["store"], settings["xml"], config, options)
+    return convert(spark, settings["ways"], settings.get("points"), settings["store"], settings["xml"], _config(settings), options)

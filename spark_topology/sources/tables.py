@@ -105,16 +105,24 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return read_parquet(spark, table_path(folder, name), SCHEMAS[name])
 
 
+def _loaded(spark: SparkSession, source):
+    """A source given as options, loaded: ``{"table": name}`` or options of a JDBC read."""
+    if isinstance(source, dict):
+        if "table" in source:
+            return spark.table(source["table"])
+        return spark.read.format("jdbc").options(**source).load()
+    return source
+
+
 def read_ways(spark: SparkSession, source) -> DataFrame:
-    """Ways from a Parquet path, a JDBC option dict or a DataFrame.
+    """Ways from a Parquet path, a named table, a JDBC option dict or a DataFrame.
 
-    A DataFrame keeps its geometry encoding (WKB binary, WKT text or a vertex
-    array) and its tags type (JSON text or a map).  For a JDBC source, select
-    the geometry as WKB (``ST_AsBinary``) and the UUID and tags as text in the
-    ``query`` option; ``partitionColumn``/``numPartitions`` spread the read.
+    All but a path keep their geometry encoding (WKB binary, WKT text or a
+    vertex array) and their tags type (JSON text or a map).  For a JDBC source,
+    select the geometry as WKB (``ST_AsBinary``) and the UUID and tags as text in
+    the ``query`` option; ``partitionColumn``/``numPartitions`` spread the read.
     """
-    if isinstance(source, dict):
-        source = spark.read.format("jdbc").options(**source).load()
+    source = _loaded(spark, source)
     if isinstance(source, DataFrame):
         return source.select(
             F.col("way_id").cast("bigint").alias("way_id"),
@@ -126,11 +134,15 @@ def read_ways(spark: SparkSession, source) -> DataFrame:
 
 
 def read_points(spark: SparkSession, source=None) -> DataFrame:
-    """Tagged points; no source gives an empty table, as points are optional."""
+    """Tagged points from the same kinds of source as ways; none gives an empty table.
+
+    Geometry is WKT text, WKB or ``struct<lon,lat>``, tags are JSON text or a map.
+    """
     if source is None:
         return spark.createDataFrame([], POINTS_SCHEMA)
+    source = _loaded(spark, source)
+    if isinstance(source, DataFrame):
+        is_map = isinstance(source.schema["tags"].dataType, T.MapType)
+        tags = F.to_json("tags", {"ignoreNullFields": "false"}) if is_map else F.col("tags").cast("string")
+        return source.select(F.col("point_id").cast("bigint").alias("point_id"), "geom", tags.alias("tags"))
     return read_parquet(spark, source, POINTS_SCHEMA)
-
-
-def read_way_changes(spark: SparkSession, source) -> DataFrame:
-    return read_parquet(spark, source, WAY_CHANGES_SCHEMA)
