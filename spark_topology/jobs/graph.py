@@ -6,8 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions import ids
-from ..operators import graph
+from ..operators import graph, links, nodes, routing
 from ..operators.ranks import with_global_rank
+from ..session import run_folder
+from ..sources import tables
+from ..sources.store import TableStore
 from .network import CONFIG, build_way_nodes
 
 # The shared junction of the network, as (lon, lat) on layer 1.
@@ -41,3 +44,22 @@ def component_size_summary(spark: SparkSession, folder: str) -> DataFrame:
 
 def hop_distance_from_node(spark: SparkSession, folder: str) -> DataFrame:
     return graph.hop_distances(build_way_nodes(spark, folder), junction_node_id(spark))
+
+
+def build_routing_edges(spark: SparkSession, folder: str) -> DataFrame:
+    """Edges between junctions with their length, over the ways of both way tables together."""
+    ways = tables.read_table(spark, folder, "ways")
+    both = ways.unionByName(tables.read_table(spark, folder, "class_ways").select(*ways.columns))
+    version = TableStore(spark, run_folder(spark, "routing")).begin()
+    return routing.routing_edges(version.write("links", links.build_way_nodes(both, CONFIG)))
+
+
+def heal_network(spark: SparkSession, folder: str) -> DataFrame:
+    """Closes gaps between way ends, stores the healed links and nodes together and returns where each link went."""
+    store = TableStore(spark, run_folder(spark, "healed"))
+    cells = store.begin().write("cells", links.link_rows(tables.read_table(spark, folder, "ways"), CONFIG))
+    version = store.begin()
+    healed = version.write("links", routing.healed_links(cells))
+    version.write("nodes", nodes.build_nodes(healed))
+    version.publish({"step": "heal"})
+    return healed.select("way_id", "position", "old_node_id", "node_id")

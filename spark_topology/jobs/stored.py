@@ -16,6 +16,7 @@ from ..operators import export
 from ..operators import nodes as nodeops
 from ..operators import points as pointops
 from ..operators.ranks import with_global_rank
+from ..operators.tiles import TILE, tile_documents
 from ..plans.topology import read_topology
 from ..session import run_folder
 from ..sources import osm_xml, tables
@@ -177,6 +178,19 @@ def export_osm_xml(spark: SparkSession, folder: str) -> DataFrame:
     return export_osm_xml_lines(spark, folder).withColumn("n_chars", F.length("text"))
 
 
+def export_tiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Writes one document per one-degree tile, all current together, and returns their sections."""
+    return write_tiles(_topology(spark, folder), TableStore(spark, run_folder(spark, "tiles")))
+
+
+def write_tiles(topology: export.Topology, store: TableStore) -> DataFrame:
+    version = store.begin(keep=False)
+    sections = version.write("sections", tile_documents(topology, EXPORT_OPTIONS))
+    version.write_lines("documents", sections, TILE, ["section", "id"])
+    version.publish({"kind": "tiles"})
+    return sections
+
+
 def merge_tags(spark: SparkSession, folder: str) -> DataFrame:
     """Stored node tags updated with the winning point of each node's cell; point keys win."""
     stored_nodes = tables.read_table(spark, folder, "topo_nodes").distinct()

@@ -104,37 +104,57 @@ def node_id_collisions(cells: DataFrame) -> DataFrame:
     return per_node.filter(F.col("n_cells") >= 2).select("node_id", "n_cells", "n_ways")
 
 
-def near_miss_endpoints(cells: DataFrame) -> DataFrame:
-    """Unconnected way ends of different ways in neighbouring cells on one layer.
-
-    Each end is joined against the ends in four of the eight cells around it,
-    an equi-join on ``(layer, x, y)``; the other four find the same pairs from
-    their side.  Ends in one cell share a node and form no pairs.
-    """
+def _end_cells(cells: DataFrame) -> DataFrame:
+    """``way_id, node_id, x, y, layer`` of the first and last link of every way."""
     ends = way_ends(cells.select("way_id", "position", "node_id"))
-    end_links = cells.join(
+    return cells.join(
         ends.select("way_id", F.explode(F.array("first_position", "last_position")).alias("position")),
         ["way_id", "position"],
         "left_semi",
     ).select("way_id", "node_id", "x", "y", "layer").distinct()
+
+
+def _beside(places: DataFrame, columns: list[str]) -> DataFrame:
+    """Pairs of rows in neighbouring cells of one layer, ``columns`` as ``<name>_a`` and ``<name>_b``.
+
+    Each row is joined against four of the eight cells around it, an
+    equi-join on ``(layer, x, y)``; the other four find the same pairs from
+    their side.  Rows in one cell form no pairs.
+    """
     offsets = F.explode(
         F.array(*[F.struct(F.lit(dx).alias("dx"), F.lit(dy).alias("dy")) for dx, dy in ((0, 1), (1, -1), (1, 0), (1, 1))])
     )
-    probes = end_links.select(
-        F.col("way_id").alias("way_a"),
-        F.col("node_id").alias("node_a"),
-        "layer",
-        offsets.alias("o"),
-        "x",
-        "y",
-    ).select("way_a", "node_a", "layer", (F.col("x") + F.col("o.dx")).alias("x"), (F.col("y") + F.col("o.dy")).alias("y"))
-    other = end_links.select(
-        F.col("way_id").alias("way_b"), F.col("node_id").alias("node_b"), "layer", "x", "y"
+    side = lambda k: [F.col(c).alias(f"{c}_{k}") for c in columns]
+    probes = places.select(*side("a"), "layer", "x", "y", offsets.alias("o")).withColumn("x", F.col("x") + F.col("o.dx"))
+    probes = probes.withColumn("y", F.col("y") + F.col("o.dy")).drop("o")
+    return probes.join(places.select(*side("b"), "layer", "x", "y"), ["layer", "x", "y"])
+
+
+def near_miss_nodes(cells: DataFrame) -> DataFrame:
+    """``(src, dst)``, ``src > dst``: the nodes that ``near_miss_endpoints`` pairs, whatever the ways.
+
+    Ends are first reduced to one row per node, so two crowded neighbours
+    give one pair.  Two nodes pair up unless one and the same way is all that
+    ends at both.
+    """
+    places = _end_cells(cells).groupBy("node_id", "x", "y", "layer").agg(
+        F.min("way_id").alias("low_way"), F.max("way_id").alias("high_way")
+    )
+    pairs = _beside(places, ["node_id", "low_way", "high_way"]).filter(
+        (F.col("node_id_a") != F.col("node_id_b"))
+        & ((F.col("low_way_a") != F.col("high_way_b")) | (F.col("high_way_a") != F.col("low_way_b")))
     )
-    pairs = probes.join(other, ["layer", "x", "y"]).filter(
-        (F.col("way_a") != F.col("way_b")) & (F.col("node_a") != F.col("node_b"))
+    return pairs.select(
+        F.greatest("node_id_a", "node_id_b").alias("src"), F.least("node_id_a", "node_id_b").alias("dst")
+    ).distinct()
+
+
+def near_miss_endpoints(cells: DataFrame) -> DataFrame:
+    """Unconnected way ends of different ways in neighbouring cells on one layer."""
+    pairs = _beside(_end_cells(cells), ["way_id", "node_id"]).filter(
+        (F.col("way_id_a") != F.col("way_id_b")) & (F.col("node_id_a") != F.col("node_id_b"))
     )
-    ends_of = [F.struct(F.col(f"node_{k}").alias("n"), F.col(f"way_{k}").alias("w")) for k in "ab"]
+    ends_of = [F.struct(F.col(f"node_id_{k}").alias("n"), F.col(f"way_id_{k}").alias("w")) for k in "ab"]
     low, high = F.least(*ends_of), F.greatest(*ends_of)
     return pairs.select(low.alias("l"), high.alias("h")).select(
         F.col("l.n").alias("node_a"), F.col("l.w").alias("way_a"), F.col("h.n").alias("node_b"), F.col("h.w").alias("way_b")

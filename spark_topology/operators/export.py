@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..config import ExportOptions
@@ -147,6 +147,16 @@ def compute_bounds(topology: Topology) -> DataFrame:
     )
 
 
+def document_start(options: ExportOptions) -> str:
+    return f'<?xml version="1.0" encoding="UTF-8"?>\n<osm version="0.6" generator="{options.generator}">'
+
+
+def bounds_line(minlat: Column, minlon: Column, maxlat: Column, maxlon: Column) -> Column:
+    """The document's extent, on a line of its own below its start."""
+    parts = [F.lit('\n\t<bounds minlat="'), minlat, F.lit('" minlon="'), minlon, F.lit('" maxlat="'), maxlat, F.lit('" maxlon="'), maxlon]
+    return F.concat(*parts, F.lit('"/>'))
+
+
 def assemble_document(topology: Topology, options: ExportOptions) -> DataFrame:
     """The document as ``(section, id, xml)``: header (0), nodes (1), ways (2), footer (3).
 
@@ -154,7 +164,7 @@ def assemble_document(topology: Topology, options: ExportOptions) -> DataFrame:
     rows form the OSM XML 0.6 file.
     """
     spark = topology.nodes.sparkSession
-    first = F.lit('<?xml version="1.0" encoding="UTF-8"?>\n' + f'<osm version="0.6" generator="{options.generator}">')
+    first = F.lit(document_start(options))
     extent = renderable_nodes(topology).agg(
         F.min("lat").alias("minlat"),
         F.min("lon").alias("minlon"),
@@ -162,18 +172,8 @@ def assemble_document(topology: Topology, options: ExportOptions) -> DataFrame:
         F.max("lon").alias("maxlon"),
         F.count(F.lit(1)).alias("n"),
     )
-    with_bounds = F.concat(
-        first,
-        F.lit('\n\t<bounds minlat="'),
-        xmltext.format_coordinate(F.col("minlat")),
-        F.lit('" minlon="'),
-        xmltext.format_coordinate(F.col("minlon")),
-        F.lit('" maxlat="'),
-        xmltext.format_coordinate(F.col("maxlat")),
-        F.lit('" maxlon="'),
-        xmltext.format_coordinate(F.col("maxlon")),
-        F.lit('"/>'),
-    )
+    edges = [xmltext.format_coordinate(F.col(name)) for name in ("minlat", "minlon", "maxlat", "maxlon")]
+    with_bounds = F.concat(first, bounds_line(*edges))
     header = extent.select(
         F.lit(0).alias("section"),
         F.lit(0).cast("bigint").alias("id"),

@@ -137,6 +137,16 @@ class Version:
         self.paths[name] = path
         return self.store.spark.read.parquet(path)
 
+    def write_lines(self, name: str, lines: DataFrame, by: list[str], order: list[str]) -> None:
+        """One text file per value of ``by``, with its ``xml`` rows sorted by ``order``.
+
+        Each file is streamed by one task, which sorts on disk where memory is short.
+        """
+        path = f"{self.store.root}/v-{self.version}/{name}"
+        placed = lines.repartition(*by).sortWithinPartitions(*by, *order)
+        placed.select(*by, "xml").write.partitionBy(*by).option("lineSep", "\n").text(path)
+        self.paths[name] = path
+
     def publish(self, meta: dict | None = None) -> dict:
         state = {"version": self.version, "tables": self.paths, "meta": meta or {}}
         write_text_atomically(self.store.spark, f"{self.store.root}/{POINTER}", json.dumps(state))

@@ -81,6 +81,7 @@ TOPO_WAY_NODES_SCHEMA = T.StructType(
 
 SCHEMAS = {
     "ways": WAYS_SCHEMA,
+    "class_ways": WAYS_SCHEMA,
     "points": POINTS_SCHEMA,
     "way_changes": WAY_CHANGES_SCHEMA,
     "topo_nodes": TOPO_NODES_SCHEMA,
