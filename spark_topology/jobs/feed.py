@@ -6,10 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import changes as ch
+from ..operators import export
+from ..operators.ranks import with_global_rank
 from ..plans import feed as feedplan
 from ..session import run_folder
-from ..sources import tables
+from ..sources import osm_xml, tables
 from ..sources.store import TableStore
+from .stored import EXPORT_OPTIONS
 
 
 def _feed(spark: SparkSession, folder: str) -> DataFrame:
@@ -46,3 +49,19 @@ def refresh_topology_incremental(spark: SparkSession, folder: str) -> DataFrame:
     points = tables.read_table(spark, folder, "points")
     feedplan.refresh_topology(spark, store, ways, _feed(spark, folder), points)
     return store.read("nodes").select("node_id", "lon", "lat", "tags")
+
+
+def export_osm_change(spark: SparkSession, folder: str) -> DataFrame:
+    """Applies the feed to the network, writes what changed as one change file and returns the changes in its order."""
+    return write_osm_change(spark, folder, run_folder(spark, "osm-change"))
+
+
+def write_osm_change(spark: SparkSession, folder: str, root: str) -> DataFrame:
+    """As ``export_osm_change``, with the network and ``changes.osc`` kept under ``root``."""
+    ways, points = (tables.read_table(spark, folder, name) for name in ("ways", "points"))
+    store = TableStore(spark, f"{root}/network")
+    changes = feedplan.refresh_with_changes(spark, store, ways, _feed(spark, folder), points, EXPORT_OPTIONS)
+    ranked = with_global_rank(changes, ["step", "id"], "seq").select("seq", "action", "kind", "id", "xml")
+    numbered = store.begin().write("changes", ranked)
+    osm_xml.write_osm_xml(export.change_document(numbered, EXPORT_OPTIONS), f"{root}/changes.osc")
+    return numbered

@@ -445,8 +445,9 @@ def dropped_features(spark: SparkSession, folder: str) -> DataFrame:
 def _class_inputs(spark, folder):
     from ..operators import classify
 
-    annotated = _annotated(spark, folder)
-    cells = links.link_rows(_ways(spark, folder), CONFIG, annotated)
+    rows = tables.read_table(spark, folder, "class_ways")
+    annotated = ways.annotate_ways(rows, CONFIG)
+    cells = links.link_rows(rows, CONFIG, annotated)
     features = classify.way_features(cells)
     labels = (
         ways.kept_ways(annotated)
@@ -458,7 +459,7 @@ def _class_inputs(spark, folder):
 
 
 def predict_way_class(spark: SparkSession, folder: str) -> DataFrame:
-    """Class predicted for every untagged way of the network, learnt from the tagged ones."""
+    """Network (road, power line, ...) of every line that names none, learnt from those that do."""
     from ..operators import classify
 
     features, labels = _class_inputs(spark, folder)

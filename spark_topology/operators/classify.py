@@ -2,13 +2,15 @@
 
 Features come from the link table only (so they exist for every way of the
 network, tagged or not): vertex and node counts, closure, length and
-extent, how many of its nodes are junctions or dead ends, and its layer.
+extent, how it bends and how even its steps are, how many of its nodes are
+junctions, how many of its ends touch nothing, and its layer.
 A random forest (Spark MLlib, trained on executors) learns the class key of
 tagged ways and predicts it for untagged ones.
 """
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 
 from pyspark.ml import Pipeline, PipelineModel
@@ -35,6 +37,9 @@ FEATURES = [
     "n_dead_ends",
     "layer",
     "mean_step",
+    "step_spread",
+    "straightness",
+    "mean_turn",
 ]
 
 
@@ -49,36 +54,41 @@ def class_key(tags) -> F.Column:
 def way_features(cells: DataFrame) -> DataFrame:
     """One feature row per way of the link table (``way_id, position, node_id, lon, lat, layer``)."""
     w = Window.partitionBy("way_id").orderBy("position")
-    steps = cells.select(
-        "way_id",
-        "position",
-        "node_id",
-        "lon",
-        "lat",
-        "layer",
-        F.sqrt(
-            F.pow(F.col("lon") - F.lag("lon").over(w), 2) + F.pow(F.col("lat") - F.lag("lat").over(w), 2)
-        ).alias("step"),
+    east = (F.col("lon") - F.lag("lon").over(w)) * F.cos(F.radians("lat"))
+    north = F.col("lat") - F.lag("lat").over(w)
+    steps = cells.select("way_id", "position", "node_id", "lon", "lat", "layer", east.alias("east"), north.alias("north"))
+    steps = steps.withColumn("step", F.hypot("east", "north")).withColumn(
+        "heading", F.when(F.col("step") > 0, F.atan2("north", "east"))
     )
+    bend = F.abs(F.col("heading") - F.lag("heading").over(w))
+    steps = steps.withColumn("turn", F.least(bend, F.lit(2 * math.pi) - bend))
     first = F.min(F.struct("position", "node_id"))["node_id"]
     last = F.max(F.struct("position", "node_id"))["node_id"]
+    length = F.sum("step")
     per_way = steps.groupBy("way_id").agg(
         F.count(F.lit(1)).cast("double").alias("n_links"),
         F.countDistinct("node_id").cast("double").alias("n_nodes"),
         (first == last).cast("double").alias("closed"),
-        F.coalesce(F.sum("step"), F.lit(0.0)).alias("length_deg"),
+        F.coalesce(length, F.lit(0.0)).alias("length_deg"),
         (F.max("lon") - F.min("lon")).alias("extent_lon"),
         (F.max("lat") - F.min("lat")).alias("extent_lat"),
         F.max("layer").cast("double").alias("layer"),
         F.coalesce(F.avg("step"), F.lit(0.0)).alias("mean_step"),
+        F.coalesce(F.when(length > 0, F.stddev_pop("step") / F.avg("step")), F.lit(0.0)).alias("step_spread"),
+        F.coalesce(F.when(length > 0, F.hypot(F.sum("east"), F.sum("north")) / length), F.lit(0.0)).alias("straightness"),
+        F.coalesce(F.avg("turn"), F.lit(0.0)).alias("mean_turn"),
+        first.alias("first_node"),
+        last.alias("last_node"),
     )
     degrees = node_way_counts(cells.select("node_id", "way_id"))
     linked = cells.select("way_id", "node_id").distinct().join(degrees, "node_id")
+    linked = linked.join(per_way.select("way_id", "first_node", "last_node"), "way_id")
+    is_end = (F.col("node_id") == F.col("first_node")) | (F.col("node_id") == F.col("last_node"))
     conn = linked.groupBy("way_id").agg(
         F.avg((F.col("n_ways") >= 2).cast("double")).alias("junction_share"),
-        F.sum((F.col("n_ways") == 1).cast("double")).alias("n_dead_ends"),
+        F.sum((is_end & (F.col("n_ways") == 1)).cast("double")).alias("n_dead_ends"),
     )
-    return per_way.join(conn, "way_id")
+    return per_way.drop("first_node", "last_node").join(conn, "way_id")
 
 
 @dataclass(frozen=True)

@@ -234,3 +234,43 @@ def explode_tags(df: DataFrame, id_col: str, tags_col: str = "tags") -> DataFram
         F.col("e.k").alias("k"),
         F.col("e.v").alias("v"),
     )
+
+
+def rendered_elements(topology: Topology, options: ExportOptions) -> DataFrame:
+    """``(kind, id, xml)`` of every element of a document."""
+    nodes = render_nodes(topology, options).select(F.lit("node").alias("kind"), F.col("node_id").alias("id"), "xml")
+    ways = render_ways(topology, options).select(F.lit("way").alias("kind"), F.col("way_id").alias("id"), "xml")
+    return nodes.unionByName(ways)
+
+
+def element_changes(old: DataFrame, new: DataFrame) -> DataFrame:
+    """``(step, action, kind, id, xml)``: what turns the ``old`` rendered elements into the ``new`` ones.
+
+    Applied by ascending step no reference ever dangles: nodes come (1) before
+    the ways that need them (2), and ways go (3) before their nodes (4).
+    ``xml`` is the new text, null for a delete.
+    """
+    both = old.withColumnRenamed("xml", "old_xml").join(new, ["kind", "id"], "full")
+    differ = both.filter(~F.col("xml").eqNullSafe(F.col("old_xml")))
+    gone, is_node = F.col("xml").isNull(), F.col("kind") == "node"
+    return differ.select(
+        F.when(gone, F.when(is_node, 4).otherwise(3)).otherwise(F.when(is_node, 1).otherwise(2)).alias("step"),
+        F.when(gone, F.lit("delete")).when(F.col("old_xml").isNull(), F.lit("create")).otherwise(F.lit("modify")).alias("action"),
+        "kind",
+        "id",
+        "xml",
+    )
+
+
+def change_document(changes: DataFrame, options: ExportOptions) -> DataFrame:
+    """``(section, id, xml)`` of an OSM change file from numbered changes (``seq, action, kind, id, xml``)."""
+    removed = F.concat(
+        F.lit("\t<"), "kind", F.lit(' id="'), F.col("id").cast("string"), F.lit('"'), xmltext.meta_attributes(options), F.lit("/>")
+    )
+    block = F.concat(F.lit("<"), "action", F.lit(">\n"), F.coalesce("xml", removed), F.lit("\n</"), "action", F.lit(">"))
+    rows = changes.select(F.lit(1).alias("section"), F.col("seq").alias("id"), block.alias("xml"))
+    start = f'<?xml version="1.0" encoding="UTF-8"?>\n<osmChange version="0.6" generator="{options.generator}">'
+    ends = changes.sparkSession.range(1).select(
+        F.explode(F.create_map(F.lit(0), F.lit(start), F.lit(2), F.lit("</osmChange>"))).alias("section", "xml")
+    )
+    return rows.unionByName(ends.select("section", F.lit(0).cast("bigint").alias("id"), "xml"))

@@ -10,8 +10,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..config import TopologyConfig
+from ..config import ExportOptions, TopologyConfig
 from ..operators import changes as ch
+from ..operators import export, ways
+from ..operators.export import Topology
 from ..sources.store import TableStore, Version
 from .topology import build_topology
 
@@ -52,6 +54,21 @@ def _merged(store: TableStore, base_ways: DataFrame, feed: DataFrame) -> tuple[V
     return version, version.write("snapshot", snapshot), version.write("changed_ways", changed)
 
 
+def _build_once(store: TableStore, base_ways: DataFrame, points_df: DataFrame | None, config: TopologyConfig) -> None:
+    """Stores the network of ``base_ways`` unless the store holds one."""
+    if store.has("links"):
+        return
+    build = build_topology(base_ways, points_df, config)
+    store.commit(
+        {
+            "base_ways": base_ways.select("way_id", "way_uuid", "geom", "tags"),
+            "links": build.topology.way_nodes,
+            "nodes": build.topology.nodes,
+        },
+        meta={"step": "full build"},
+    )
+
+
 def refresh_topology(
     spark: SparkSession,
     store: TableStore,
@@ -67,16 +84,7 @@ def refresh_topology(
     The applied changes, the snapshot, the links and the nodes become current
     together, so a run that stops half-way is repeated in full.
     """
-    if not store.has("links"):
-        build = build_topology(base_ways, points_df, config)
-        store.commit(
-            {
-                "base_ways": base_ways.select("way_id", "way_uuid", "geom", "tags"),
-                "links": build.topology.way_nodes,
-                "nodes": build.topology.nodes,
-            },
-            meta={"step": "full build"},
-        )
+    _build_once(store, base_ways, points_df, config)
     version, snapshot, changed = _merged(store, base_ways, feed)
     new_links = ch.snapshot_links(snapshot.join(changed, "way_id", "left_semi"), config)
     all_links, all_nodes = ch.refresh_nodes(
@@ -85,3 +93,37 @@ def refresh_topology(
     version.write("links", all_links)
     version.write("nodes", all_nodes)
     return version.publish({"step": "refresh", **(meta or {})})
+
+
+def refresh_with_changes(
+    spark: SparkSession,
+    store: TableStore,
+    base_ways: DataFrame,
+    feed: DataFrame,
+    points_df: DataFrame | None,
+    options: ExportOptions,
+    config: TopologyConfig = TopologyConfig(),
+) -> DataFrame:
+    """Refreshes the stored network and returns what that changed in its document.
+
+    See ``operators.export.element_changes``.  Only ways in the feed and the
+    nodes they touched before or touch now are rendered and compared; nothing
+    else can have changed.
+    """
+    _build_once(store, base_ways, points_df, config)
+
+    def network() -> Topology:
+        rows = store.read("snapshot") if store.has("snapshot") else ways.distinct_rows(store.read("base_ways"))
+        return Topology(store.read("nodes"), rows.select("way_id", "tags"), store.read("links"))
+
+    old = network()
+    refresh_topology(spark, store, base_ways, feed, points_df, config)
+    new, changed = network(), store.read("changed_ways")
+    old_links, new_links = (n.way_nodes.join(changed, "way_id", "left_semi") for n in (old, new))
+    touched = old_links.select("node_id").unionByName(new_links.select("node_id")).distinct()
+
+    def part(whole: Topology, links: DataFrame) -> DataFrame:
+        nodes, rows = whole.nodes.join(touched, "node_id", "left_semi"), whole.ways.join(changed, "way_id", "left_semi")
+        return export.rendered_elements(Topology(nodes, rows, links), options)
+
+    return export.element_changes(part(old, old_links), part(new, new_links))
