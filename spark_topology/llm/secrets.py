@@ -37,8 +37,19 @@ ASSIGN = f"(?i){NAMES}[\"']?\\x20*[:=]\\x20*[\"']?([A-Za-z0-9+/_.=-]+)"
 ACCESS = "AKIA[A-Z0-9]{16,}"
 #: 24 or more characters.
 HEX = "[0-9a-f]{24,}"
-#: Strings for the battery: unbroken, with both letters and digits.
-UNBROKEN = "(?<![A-Za-z0-9+_=-])(?=[A-Za-z+_=-]*[0-9])(?=[0-9+_=-]*[A-Za-z])[A-Za-z0-9+_=-]{20,}(?![A-Za-z0-9+_=@.-])"
+
+
+def _unbroken(symbols: str) -> str:
+    """20 or more letters, digits and ``symbols``, with both letters and digits; ``=`` only pads the end."""
+    one = f"[A-Za-z0-9{symbols}]"
+    mixed = f"(?=[A-Za-z{symbols}]*[0-9])(?=[0-9{symbols}]*[A-Za-z])"
+    return f"(?<!{one}){mixed}(?:{one}{{20,}}+={{0,2}}|{one}{{19}}=|{one}{{18}}==)"
+
+
+#: Strings for the battery.
+UNBROKEN = _unbroken("+/_-")
+#: "/" is a symbol of keys but also parts paths and addresses, so strings beside one are tried by themselves too.
+BESIDE_SLASH = "(?<![A-Za-z0-9+_-])(?:(?<=/)|(?=[A-Za-z0-9+_-]*/))" + _unbroken("+_-")
 
 LETTERS = "abcdefghijklmnopqrstuvwxyz"
 #: Encodings from the narrowest: pattern of its strings, and its alphabet in order.
@@ -118,7 +129,7 @@ def find_secrets(documents: DataFrame) -> DataFrame:
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
     value = lambda s: F.length(F.regexp_extract(s["found"], ASSIGN, 2)) >= 6
     known = F.concat(F.filter(_spans(text, ASSIGN, "assign"), value), _spans(text, ACCESS, "access"), _spans(text, HEX, "hex"))
-    scanned = documents.withColumn("_known", known).withColumn("_tried", _spans(text, UNBROKEN, "random"))
+    scanned = documents.withColumn("_known", known).withColumn("_tried", F.concat(_spans(text, UNBROKEN, "random"), _spans(text, BESIDE_SLASH, "random")))
     overlaps = lambda s: F.exists("_known", lambda k: (k["start"] < s["end"]) & (s["start"] < k["end"]))
     tried = F.transform(
         F.filter("_tried", lambda s: ~overlaps(s)),
@@ -145,11 +156,13 @@ def find_secrets(documents: DataFrame) -> DataFrame:
     )
     limits = {row["class"]: row["bin"] for row in dismissed.collect()}  # one row per length class
     passes = lambda s: s["bin"] < F.element_at(F.array(*(F.lit(limits.get(c, 1 << 40)) for c in range(LAST_CLASS + 1))), s["class"].cast("int") + 1)
+    inside = lambda s, t: (t["start"] <= s["start"]) & (s["end"] <= t["end"]) & (s["end"] - s["start"] < t["end"] - t["start"])
     random = F.transform(
-        F.filter("_tried", passes),
+        F.filter("_random", lambda s: ~F.exists("_random", lambda t: inside(s, t))),
         lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end"), F.lit("random").alias("kind")),
     )
-    return rows.withColumn("secrets", in_order(F.concat("_known", random))).drop("_known", "_tried")
+    rows = rows.withColumn("_random", F.filter("_tried", passes))
+    return rows.withColumn("secrets", in_order(F.concat("_known", random))).drop("_known", "_tried", "_random")
 
 
 def in_order(spans: Column) -> Column:

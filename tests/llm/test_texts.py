@@ -118,6 +118,31 @@ def test_random_strings_are_told_from_ordinary_ones(spark):
     assert all(masked[i] == text for i, text, key in rows if not key)
 
 
+def test_random_strings_are_found_wherever_they_stand(spark):
+    # All keys here are made up.
+    rng = random.Random(7)
+    letters = secrets.LETTERS + secrets.LETTERS.upper() + "0123456789"
+    key = lambda: "".join(rng.choice(letters) for _ in range(39)) + "7"
+    slashed = lambda: "/".join(key()[-13:] for _ in range(3))
+    forms = {
+        "The key is {}.": key,
+        "{}@host": key,
+        "{0}.{0}.{0}": key,
+        "AWS_SECRET_ACCESS_KEY={}": key,
+        "AWS_SECRET_ACCESS_KEY={} ": slashed,
+        "see {} there": slashed,
+        "(https://a.example/the/notes/of/the/release/and/the/area/{})": key,
+        "padded {}==": key,
+    }
+    rows = [(i, form, form.format(make())) for i, (form, make) in enumerate(list(forms.items()) * 40)]
+    found = secrets.find_secrets(spark.createDataFrame(rows, "doc_id long, form string, text string"))
+    hits = dict.fromkeys(forms, 0)
+    for row in found.select("form", "text", "secrets", secrets.masked(F.col("text"), F.col("secrets")).alias("masked")).collect():
+        hits[row.form] += not re.search("[A-Za-z0-9+/]{12}", row.masked.replace("https://a.example/the/notes/of/the/release/and/the/area/", ""))
+        assert all(a.end <= b.start for a, b in zip(row.secrets, row.secrets[1:]))
+    assert all(n >= 34 for n in hits.values()), hits
+
+
 def test_toxic_spans_and_held_out_accuracy(spark):
     rng = random.Random(2)
     common = ["".join(rng.choice("aeiourstln") for _ in range(rng.randrange(2, 8))) for _ in range(400)]
