@@ -9,9 +9,11 @@ Only where two nodes differ are their children compared, down to the records
 that are changed, moved, missing or extra.
 
 Page texts may be null (an empty record) and may hold anything, record marks
-included, since lengths delimit records.  A damaged header loses the records
-up to the next readable one, and a damaged compressed stream the rest of its
-file; both show as damage.  Rows that repeat a page are records of their own.
+included, since lengths delimit records.  Compressed files may hold any number
+of members, such as one per record.  A damaged header or member loses the
+records up to the next readable one, which shows as damage; bytes that cannot
+be unpacked, at the end of a file too, count as a record without an id behind
+all others.  Rows that repeat a page are records of their own.
 An empty archive has no files and equals another empty one.
 """
 
@@ -36,6 +38,8 @@ _BREAK = "\r\n"
 _NEXT = re.compile(rb"\r\n\r\nWARC/1\.")
 _LENGTH = re.compile(rb"\r\nContent-Length: (\d+)\r\n")
 _RECORD = re.compile(rb"\r\nWARC-Record-ID: <([^>]*)>")
+_MEMBER = re.compile(rb"\x1f\x8b\x08[\x00-\x1f]")
+_STEP = 1 << 16
 
 
 def write_warc(pages: DataFrame, path: str, written_at: str = "1970-01-01T00:00:00Z") -> None:
@@ -63,14 +67,26 @@ def write_warc(pages: DataFrame, path: str, written_at: str = "1970-01-01T00:00:
     )
 
 
-def _unpacked(content: bytes) -> bytes:
-    """The bytes of a compressed file as far as they can be read."""
-    out, reader = [], zlib.decompressobj(31)
-    try:
-        for at in range(0, len(content), 1 << 20):
-            out.append(reader.decompress(content[at : at + (1 << 20)]))
-    except zlib.error:
-        pass
+def _unpacked(content: bytes, damaged: list[memoryview] | None = None) -> bytes:
+    """The bytes of all members of a compressed file as far as they can be read; adds stretches without a whole member to ``damaged``."""
+    out, packed, at = [], memoryview(content), 0
+    while at < len(packed):
+        start, before, reader = at, len(out), zlib.decompressobj(31)
+        try:
+            while not reader.eof and at < len(packed):
+                out.append(reader.decompress(packed[at : at + _STEP]))
+                at = min(at + _STEP, len(packed))
+        except zlib.error:
+            pass
+        if reader.eof:
+            at -= len(reader.unused_data)
+            continue
+        following = _MEMBER.search(packed, start + 1)
+        at = following.start() if following else len(packed)
+        if damaged is not None:
+            damaged.append(packed[start:at])
+        if following and any(out[before:]):
+            out.append(b"\r\n\r\n")  # closes the broken record, so that the next one is found
     return b"".join(out)
 
 
@@ -98,11 +114,13 @@ def hash_records(spark: SparkSession, path: str) -> DataFrame:
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for name, content in zip(batch.column("file").to_pylist(), batch.column("content"), strict=True):
-                data = _unpacked(content.as_buffer())
+                damaged: list[memoryview] = []
+                data = _unpacked(content.as_buffer(), damaged)
                 rows = [
                     (name, i, at, size, record or "", hashlib.sha256(memoryview(data)[at : at + size]).hexdigest())
                     for i, (at, size, record) in enumerate(records_of(data))
                 ]
+                rows += [(name, i, len(data), len(part), "", hashlib.sha256(part).hexdigest()) for i, part in enumerate(damaged, len(rows))]
                 columns = zip(*rows, strict=True) if rows else [()] * len(_COLUMNS)
                 yield pa.RecordBatch.from_arrays(list(map(pa.array, columns, _COLUMNS.values())), names=list(_COLUMNS))
 

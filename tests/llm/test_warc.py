@@ -42,6 +42,25 @@ def test_damage_is_located(spark, tmp_path, monkeypatch):
     assert found - {("299", "missing")} <= {("300", "moved"), ("301", "moved")}
 
 
+def test_files_with_one_member_per_record(spark, tmp_path):
+    # Made-up records and damage.
+    record = lambda i, text: f"WARC/1.1\r\nWARC-Record-ID: <{i}>\r\nContent-Length: {len(text)}\r\n\r\n{text}\r\n\r\n".encode()
+    members = [gzip.compress(record(i, f"text {i} " * 20)) for i in range(200)]
+    changed = [*members[:150], gzip.compress(record(150, "TEXT 150 " * 20)), *members[151:]]
+    broken = [*members[:150], members[150][:40] + b"\xff" * (len(members[150]) - 40), *members[151:]]
+    damage = {}
+    for name, content in (("same", members), ("changed", changed), ("longer", [*members, b"more"]), ("cut", [*members[:-1], members[-1][:-8]]), ("broken", broken)):
+        for folder, parts in (("a", members), ("b", content)):
+            (tmp_path / name / folder).mkdir(parents=True)
+            (tmp_path / name / folder / "part-0.gz").write_bytes(b"".join(parts))
+        rows = warc.audit_replicas(spark, str(tmp_path / name / "a"), str(tmp_path / name / "b")).collect()
+        damage[name] = {(r.record_id, r.damage) for r in rows if r.damage != "moved"}
+    assert damage["same"] == set()
+    assert damage["changed"] == {("150", "changed")}
+    assert damage["longer"] == damage["cut"] == {("", "extra")}
+    assert damage["broken"] in ({("150", "missing"), ("", "extra")}, {("150", "changed"), ("", "extra")})
+
+
 def test_damaged_stream_and_header():
     whole = b"WARC/1.1\r\nWARC-Record-ID: <a>\r\nContent-Length: 2\r\n\r\nhi\r\n\r\n"
     broken = whole.replace(b"Length", b"Lenxth")
