@@ -34,7 +34,7 @@ from .worker import text_slices, texts_of
 SAMPLE_DOCUMENTS = 1500
 LEAST_RATIO = 20.0
 LEAST_SURPRISE = 24.0  # minus the logarithm of the chance that a beginning leans so far by luck
-TRAINING_WINDOWS = 3000
+QUIET_WINDOWS = 3000  # windows without telling words are all alike, so their number only sets their weight
 BEGINNINGS = range(3, 12)
 WINDOW = 32
 PUNCTUATION = ".,;:!?#$%&*\"'()[]<>"
@@ -176,12 +176,10 @@ def train_tagger(documents: DataFrame, labels: DataFrame) -> Tagger:
     tagger = Tagger(telling, np.zeros(len(telling)), 0.0, np.zeros((2, 2)))
     kinds = tagger.telling(words.dictionary)[at]
     states = ((kinds >= 0) & toxic).astype(np.int64)
-    rows_of = len(kinds) // WINDOW
-    kinds, states = (x[: rows_of * WINDOW].reshape(rows_of, WINDOW) for x in (kinds, states))
+    rest = -len(kinds) % WINDOW  # ordinary tokens fill the last window
+    kinds, states = (np.append(x, np.full(rest, fill)).reshape(-1, WINDOW) for x, fill in ((kinds, -1), (states, 0)))
     speaks = (kinds >= 0).any(axis=1)
-    keep = np.concatenate([np.flatnonzero(speaks)[:TRAINING_WINDOWS], np.flatnonzero(~speaks)[:TRAINING_WINDOWS]])
-    if not len(keep):
-        return tagger
+    keep = np.concatenate([np.flatnonzero(speaks), np.flatnonzero(~speaks)[:QUIET_WINDOWS]])
     return Tagger(telling, *_train_chain(kinds[keep], states[keep], len(telling)))
 
 

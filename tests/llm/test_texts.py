@@ -165,6 +165,21 @@ def test_toxic_spans_and_held_out_accuracy(spark):
     assert toxicity.score_toxicity(table.limit(5), nothing).filter("toxicity = 0").count() == 5
 
 
+def test_insults_in_late_sorting_scripts_are_learnt(spark):
+    rng = random.Random(4)
+    latin, cyrillic = (["".join(rng.choice(letters) for _ in range(5)) for _ in range(300)] for letters in ("aeiourstln", "аеиорстлн"))
+    rows = []
+    for i in range(1300):
+        words, insult = (latin, "grumblor") if i < 1200 else (cyrillic, "жвакиг")  # made-up insults
+        toxic = i % 4 > 0
+        text = [w for _ in range(6) for w in [*rng.choices(words, k=31), insult]] if toxic else rng.choices(words, k=1500)
+        rows.append((i, " ".join(text), int(toxic)))
+    table = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    tagger = toxicity.train_tagger(table, table)
+    given = spark.createDataFrame([(1, f"{cyrillic[1]} жвакиг {cyrillic[2]}"), (0, " ".join(cyrillic))], "doc_id long, text string")
+    assert {r.doc_id: r.toxicity >= 0.7 for r in toxicity.score_toxicity(given, tagger).collect()} == {1: True, 0: False}
+
+
 def test_chain_marginals_equal_enumeration():
     import itertools
 
