@@ -15,8 +15,10 @@ from .chat_format import format_conversations, formatting_digest
 from .nearest_vectors import nearest_vectors
 from .packing import pack_documents
 from .piece_codec import decode_pieces, encode_pieces
+from .repeated_passages import remove_repeated_passages
 from .secrets import find_secrets, spans_text
 from .simhash import group_near_duplicates
+from .token_alignment import align_tokens
 from .token_files import read_token_files, token_checksums, write_token_files
 from .toxicity import Tagger, score_toxicity, train_tagger
 from .vector_links import link_vectors
@@ -118,3 +120,17 @@ def audit_archives(pages: DataFrame, replica: DataFrame) -> DataFrame:
 def link_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of vectors linked by a cosine of 0.95 or more."""
     return link_vectors(_table(spark, folder, "embeddings"), threshold=0.95)
+
+
+def strip_repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """All documents without the passages of 20 words or more that an earlier place already holds."""
+    kept = remove_repeated_passages(_table(spark, folder, "documents"), words=20)
+    return kept.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def align_vocabularies(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of a byte-level and a SentencePiece vocabulary line up in all documents."""
+    files = map(tokenizer_file, ("byte_bpe_50k.json", "piece_bpe_32k.model"))
+    aligned = align_tokens(_table(spark, folder, "documents"), *files)
+    digest = F.when(F.col("n_a") > 0, F.sha2("groups", 256)).otherwise("")
+    return aligned.withColumn("groups_sha256", digest).drop("groups")

@@ -37,7 +37,7 @@ def test_ids_are_given_out_before_the_text_ends(model_path):
 
     class Text(str):
         def __getitem__(self, at):
-            parts.append(at.stop)
+            parts.append(at.stop if isinstance(at, slice) else at + 1)
             return str.__getitem__(self, at)
 
     stream = codec.stream(Text("thequickbrownfox" * 200))
