@@ -25,10 +25,13 @@ from __future__ import annotations
 import math
 import os
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from dataclasses import dataclass
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -37,8 +40,12 @@ from ..session import run_folder
 from .worker import gather, kept, text_slices, texts_of
 
 KEPT_WORDS = 300_000
+SLICE_BYTES = 4 << 20
 _BETWEEN_WORDS = re.compile(r"(?<=\S) (?=\S)")
 _CHUNK = 1 << 16
+_QUICK_CHARACTERS = 1 << 16
+#: How byte-level tokenizers part a text before they merge bytes.
+_PARTS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 
 def byte_letters() -> dict[str, int]:
@@ -99,85 +106,160 @@ class PairHash:
         return np.where(known, found, -1)
 
 
+@dataclass
+class Words:
+    """Aligned words.  Word ``i`` has ``sizes[i]`` tokens of either side, groups and links."""
+
+    good: np.ndarray  # False where the tokens do not give the word's bytes back
+    sizes: np.ndarray
+    links: np.ndarray  # first id in the upper, second id in the lower half
+    tokens: np.ndarray  # all ids group by group, first side before second: id * 4 + what follows it
+
+    def __post_init__(self):
+        many = self.sizes[:, 0] + self.sizes[:, 1]
+        self.first_link = np.cumsum(self.sizes[:, 3]) - self.sizes[:, 3]
+        self.first_token, self.many = np.cumsum(many) - many, many
+
+    def links_of(self, words: np.ndarray) -> np.ndarray:
+        return self.links[gather(self.first_link[words], self.sizes[words, 3])]
+
+    def tokens_of(self, words: np.ndarray) -> np.ndarray:
+        return self.tokens[gather(self.first_token[words], self.many[words])]
+
+    def with_more(self, new: Words) -> Words:
+        names = ("good", "sizes", "links", "tokens")
+        return Words(*(np.concatenate([getattr(self, n), getattr(new, n)]) for n in names))
+
+
+#: What follows a token: another of its group and side, the group's second side, the next group, or nothing.
+_MARKS = (",", "|", ";", "")
+
+
+class Side:
+    """The bytes of a vocabulary's tokens, one after the other."""
+
+    def __init__(self, tokens: dict[int, bytes]):
+        written = [tokens.get(i, b"") for i in range(max(tokens) + 1)]
+        self.sizes = np.array([*map(len, written)], np.int64)
+        self.starts, self.bytes = np.cumsum(self.sizes) - self.sizes, np.frombuffer(b"".join(written), np.uint8)
+
+    def wrong(self, ids: np.ndarray, many: np.ndarray, given: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+        """Which words (``many`` ids each) have other bytes than ``given`` (``sizes`` bytes each)."""
+        word = np.repeat(np.arange(len(many)), many)
+        wrong = np.bincount(word, self.sizes[ids], len(many)).astype(np.int64) != sizes
+        fine = ~wrong[word]
+        differ = self.bytes[gather(self.starts[ids[fine]], self.sizes[ids[fine]])] != given[np.repeat(~wrong, sizes)]
+        wrong[np.repeat(np.arange(len(many)), np.where(wrong, 0, sizes))[differ]] = True
+        return wrong
+
+
+def _encode(words: list[str], sizes: np.ndarray, encode: Callable, side: Side) -> tuple[np.ndarray, np.ndarray]:
+    """Ids of all words and how many each has.
+
+    Words are encoded in long rows, which is several times faster than one by
+    one; the words' sizes in bytes tell where each ends.
+    """
+    ids, many = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
+    for k in range(0, len(words), 2000):
+        part, stops = words[k : k + 2000], np.cumsum(sizes[k : k + 2000])
+        row = np.array(encode([" ".join(part)])[0], np.int64)
+        ends = np.cumsum(side.sizes[row])
+        last = np.searchsorted(ends, stops)
+        if len(ends) == last[-1] + 1 and np.array_equal(ends[last], stops):
+            ids.append(row)
+            many.append(np.diff(last + 1, prepend=0))
+        else:  # some word's bytes do not come back
+            alone = encode(part)
+            ids.append(np.fromiter(chain.from_iterable(alone), np.int64))
+            many.append(np.fromiter(map(len, alone), np.int64))
+    return np.concatenate(ids), np.concatenate(many)
+
+
 class Aligner:
-    """Aligns words by both tokenizers and keeps up to ``KEPT_WORDS`` of them between calls."""
+    """Aligns texts word by word and keeps up to ``KEPT_WORDS`` words between calls."""
 
     def __init__(self, byte_path: str, piece_path: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from sentencepiece import SentencePieceProcessor
+        from tiktoken import Encoding
         from tokenizers import Tokenizer
 
         self.first = Tokenizer.from_file(byte_path)
         self.first.encode_special_tokens = True
         letters = byte_letters()
-        self.first_bytes = {i: bytes(letters.get(c, 63) for c in t) for t, i in self.first.get_vocab(with_added_tokens=True).items()}
+        added = self.first.get_added_tokens_decoder()
+        spelt = {i: bytes(letters[c] for c in t) for t, i in self.first.get_vocab().items() if i not in added}
+        self.first_side = Side(spelt)
+        # The same merges in a library that is several times faster, but fails on very long runs of white space.
+        self.quick = Encoding("bytes", pat_str=_PARTS, mergeable_ranks={b: i for i, b in spelt.items()}, special_tokens={})
         self.second = model = SentencePieceProcessor(model_file=piece_path)
-        pieces = [model.id_to_piece(i) for i in range(model.get_piece_size())]
-        self.second_bytes = [
-            bytes([int(p[3:5], 16)]) if model.is_byte(i) else p.replace("▁", " ").encode() for i, p in enumerate(pieces)
-        ]
-        self._forget()
-
-    def _forget(self) -> None:
+        pieces = {i: model.id_to_piece(i) for i in range(model.get_piece_size())}
+        self.second_side = Side(
+            {i: bytes([int(p[3:5], 16)]) if model.is_byte(i) else p.replace("▁", " ").encode() for i, p in pieces.items()}
+        )
+        ids = range(max(len(self.first_side.sizes), len(self.second_side.sizes)))
+        self.written = pa.array([f"{i}{mark}" for i in ids for mark in _MARKS])
         self.slot: dict[str, int] = {}
-        self.groups: list[str | None] = []  # None where a word's bytes do not come back
-        self.sizes = np.zeros((0, 4), np.int64)  # tokens of either side, groups, links
-        self.starts = np.zeros(0, np.int64)
-        self.links = np.zeros(0, np.uint64)  # first id in the upper, second id in the lower half
-
-    def _learn(self, words: list[str]) -> None:
-        """Aligns new words.  The ends of both sides' tokens cut a word into segments, each within one token of either."""
-        spaced = [" " + w for w in words]
-        a = [e.ids for k in range(0, len(words), 5000) for e in self.first.encode_batch_fast(spaced[k : k + 5000], add_special_tokens=False)]
-        b = self.second.encode(words, num_threads=1)
-        groups, sizes, links = [], np.zeros((len(words), 4), np.int64), []
-        for i, (text, left, right) in enumerate(zip(spaced, a, b, strict=True)):
-            one, two = [self.first_bytes[t] for t in left], [self.second_bytes[t] for t in right]
-            given = text.encode()
-            if b"".join(one) != given or b"".join(two) != given:
-                groups.append(None)
-                continue
-            if len(left) == 1 or len(right) == 1:
-                links += [x << 32 | y for x in left for y in right]
-                groups.append(f"{','.join(map(str, left))}|{','.join(map(str, right))}")
-                sizes[i] = len(left), len(right), 1, len(left) + len(right) - 1
-                continue
-            ends = [np.cumsum([*map(len, side)]) for side in (one, two)]
-            cuts = np.union1d(*ends)
-            at = [np.searchsorted(e, cuts) for e in ends]
-            links += [left[x] << 32 | right[y] for x, y in zip(at[0].tolist(), at[1].tolist(), strict=True)]
-            both = np.intersect1d(*ends)
-            stops = [(np.searchsorted(e, both) + 1).tolist() for e in ends]
-            parts, x, y = [], 0, 0
-            for p, q in zip(*stops, strict=True):
-                parts.append(f"{','.join(map(str, left[x:p]))}|{','.join(map(str, right[y:q]))}")
-                x, y = p, q
-            groups.append(";".join(parts))
-            sizes[i] = len(left), len(right), len(both), len(cuts)
-        first = len(self.groups)
-        self.slot.update((w, first + i) for i, w in enumerate(words))
-        self.groups += groups
-        self.starts = np.concatenate([self.starts, len(self.links) + np.cumsum(sizes[:, 3]) - sizes[:, 3]])
-        self.sizes = np.concatenate([self.sizes, sizes])
-        self.links = np.concatenate([self.links, np.array(links, np.uint64)])
-
-    def slots(self, texts: pa.Array) -> list[np.ndarray]:
-        """The slots of each text's words, none for texts whose bytes do not come back."""
-        if len(self.slot) > KEPT_WORDS:
-            self._forget()
+        self.words = self._aligned([])
+
+    def _first_ids(self, texts: list[str]) -> list[list[int]]:
+        if max(map(len, texts)) < _QUICK_CHARACTERS:
+            return [self.quick.encode_ordinary(" " + t) for t in texts]
+        return [e.ids for e in self.first.encode_batch_fast([" " + t for t in texts], add_special_tokens=False)]
+
+    def _aligned(self, words: list[str]) -> Words:
+        """Aligns words.  The ends of both sides' tokens cut a word into segments, each within one token of either."""
+        given = [(" " + w).encode() for w in words]
+        sizes = np.fromiter(map(len, given), np.int64, len(words))
+        text = np.frombuffer(b"".join(given), np.uint8)
+        sides = (self.first_side, self.second_side)
+        second = lambda texts: self.second.encode(texts, num_threads=1)
+        coded = [_encode(words, sizes, *side) for side in ((self._first_ids, self.first_side), (second, self.second_side))]
+        ids, many = ([c[i] for c in coded] for i in (0, 1))
+        good = ~np.logical_or(*(s.wrong(i, n, text, sizes) for s, i, n in zip(sides, ids, many, strict=True)))
+        ids = [i[np.repeat(good, n)] for i, n in zip(ids, many, strict=True)]
+        many = [np.where(good, n, 0) for n in many]
+
+        ends = [np.cumsum(s.sizes[i]) for s, i in zip(sides, ids, strict=True)]
+        cuts, both = np.union1d(*ends), np.intersect1d(*ends, assume_unique=True)
+        left, right = (i[np.searchsorted(e, cuts)] for i, e in zip(ids, ends, strict=True))
+        group = [np.searchsorted(both, e) for e in ends]
+        follows = [np.where(np.append(g[1:] == g[:-1], [False] * min(1, len(g))), 0, mark) for g, mark in zip(group, (1, 2), strict=True)]
+        order = np.argsort(np.concatenate([group[0] * 2, group[1] * 2 + 1]), kind="stable")
+        tokens = np.concatenate([i * 4 + f for i, f in zip(ids, follows, strict=True)])[order]
+        stops = np.cumsum(np.where(good, sizes, 0))
+        n_groups, n_links = (np.diff(np.searchsorted(x, stops, side="right"), prepend=0) for x in (both, cuts))
+        links = left.astype(np.uint64) << np.uint64(32) | right.astype(np.uint64)
+        return Words(good, np.column_stack([*many, n_groups, n_links]), links, tokens.astype(np.int32))
+
+    def read(self, texts: pa.Array) -> tuple[Words, np.ndarray, np.ndarray]:
+        """Known words, the words of all texts one after the other, and where each text ends.
+
+        Texts whose bytes do not come back have no words.
+        """
         split = [_BETWEEN_WORDS.split(t) if t else [] for t in texts.to_pylist()]
-        fresh = list({w: None for words in split for w in words if w not in self.slot})
+        sizes = np.fromiter(map(len, split), np.int64, len(split))
+        slot, words = self.slot, self.words
+        fresh = {w: None for w in chain.from_iterable(split) if w not in slot}
         if fresh:
-            self._learn(fresh)
-        wrong = {i for i, g in enumerate(self.groups) if g is None}
-        found = []
-        for words in split:
-            rows = np.fromiter(map(self.slot.__getitem__, words), np.int64, len(words))
-            found.append(rows[:0] if wrong and not wrong.isdisjoint(rows.tolist()) else rows)
-        return found
-
-    def links_of(self, slots: np.ndarray) -> np.ndarray:
-        return self.links[gather(self.starts[slots], self.sizes[slots, 3])]
+            fresh = dict(zip(fresh, range(len(words.good), len(words.good) + len(fresh))))
+            words = words.with_more(self._aligned(list(fresh)))
+            if len(slot) + len(fresh) <= KEPT_WORDS:
+                slot.update(fresh)
+                self.words, fresh = words, {}
+        find = (lambda w: slot[w] if w in slot else fresh[w]) if fresh else slot.__getitem__
+        found = np.fromiter(map(find, chain.from_iterable(split)), np.int64, int(sizes.sum()))
+        text = np.repeat(np.arange(len(split)), sizes)
+        wrong = np.zeros(len(split), bool)
+        wrong[text[~words.good[found]]] = True
+        return words, found[~wrong[text]], np.cumsum(np.where(wrong, 0, sizes))
+
+    def groups(self, tokens: np.ndarray, ends: np.ndarray) -> pa.Array:
+        """Tokens as text, one string up to each of ``ends``."""
+        tokens = tokens.copy()
+        tokens[ends[np.diff(ends, prepend=0) > 0] - 1] |= 3
+        parts = pa.ListArray.from_arrays(pa.array(np.concatenate([[0], ends]).astype(np.int32)), self.written.take(pa.array(tokens)))
+        return pc.binary_join(parts, "")
 
 
 def _summed(keys: list[np.ndarray], counts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
@@ -193,10 +275,11 @@ def count_links(documents: DataFrame, byte_path: str, piece_path: str) -> DataFr
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         aligner = kept(("aligner", byte_path, piece_path), lambda: Aligner(byte_path, piece_path))
         keys, counts = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
-        for part in text_slices(batches):
-            slots, many = np.unique(np.concatenate(aligner.slots(texts_of(part))), return_counts=True)
-            keys.append(aligner.links_of(slots))
-            counts.append(np.repeat(many, aligner.sizes[slots, 3]))
+        for part in text_slices(batches, size=SLICE_BYTES):
+            words, found, _ = aligner.read(texts_of(part))
+            used, many = np.unique(found, return_counts=True)
+            keys.append(words.links_of(used))
+            counts.append(np.repeat(many, words.sizes[used, 3]))
             if sum(map(len, keys[1:])) > 2_000_000:
                 keys, counts = [[x] for x in _summed(keys, counts)]
         pairs, total = _summed(keys, counts)
@@ -242,8 +325,8 @@ _ALIGNED = "doc_id bigint, n_a bigint, n_b bigint, n_groups bigint, n_links bigi
 def align_tokens(documents: DataFrame, byte_path: str, piece_path: str) -> DataFrame:
     """One row for each of ``documents`` (doc_id, text): how its tokens by both tokenizers line up.
 
-    ``byte_path`` is a byte-level tokenizer file, ``piece_path`` a
-    SentencePiece model.  ``groups`` lists the ids of each group, those of the
+    ``byte_path`` is a byte-level tokenizer file whose ids follow the order of
+    its merges, ``piece_path`` a SentencePiece model.  ``groups`` lists the ids of each group, those of the
     first tokenizer before those of the second (``1,2|3;4|5,6``).
     ``count_sum`` adds up how often each link's pair is linked in all
     documents; ``n_best`` counts links whose pair is the commonest of its
@@ -264,18 +347,15 @@ def align_tokens(documents: DataFrame, byte_path: str, piece_path: str) -> DataF
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         aligner = kept(("aligner", byte_path, piece_path), lambda: Aligner(byte_path, piece_path))
         numbers, counts, best = shared.value
-        for part in text_slices(batches):
-            rows = aligner.slots(texts_of(part))
-            used, at = np.unique(np.concatenate(rows), return_inverse=True)
-            number = numbers.number(aligner.links_of(used))
-            ends = np.concatenate([[0], np.cumsum(aligner.sizes[used, 3])])
-            summed = [np.concatenate([[0], np.cumsum(x[number], dtype=np.int64)])[ends] for x in (best, counts)]
-            per_word = np.column_stack([aligner.sizes[used], *map(np.diff, summed)])[at]
-            stops = np.cumsum([0, *map(len, rows)])
-            running = np.concatenate([np.zeros((1, 6), np.int64), np.cumsum(per_word, axis=0)])
-            totals = np.diff(running[stops], axis=0)
-            groups = [";".join(map(aligner.groups.__getitem__, r.tolist())) for r in rows]
-            columns = [part.column("doc_id"), *(pa.array(np.ascontiguousarray(c)) for c in totals.T), pa.array(groups, pa.string())]
+        for part in text_slices(batches, size=SLICE_BYTES):
+            words, found, stops = aligner.read(texts_of(part))
+            used, at = np.unique(found, return_inverse=True)
+            number = numbers.number(words.links_of(used))
+            ends = np.concatenate([[0], np.cumsum(words.sizes[used, 3])])
+            summed = [np.diff(np.concatenate([[0], np.cumsum(x[number], dtype=np.int64)])[ends]) for x in (best, counts)]
+            running = [np.concatenate([[0], np.cumsum(x[at])])[stops] for x in (*words.sizes[used].T, *summed)]
+            groups = aligner.groups(words.tokens_of(found), running[0] + running[1])
+            columns = [part.column("doc_id"), *(pa.array(np.diff(r, prepend=0)) for r in running), groups]
             yield pa.RecordBatch.from_arrays(columns, names=[f.split()[0] for f in _ALIGNED.split(", ")])
 
     return documents.select(F.col("doc_id").cast("bigint"), F.col("text").cast("string")).mapInArrow(align, _ALIGNED)

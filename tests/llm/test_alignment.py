@@ -73,8 +73,9 @@ def test_alignment(spark, paths):
 
 
 def test_long_texts(spark, paths):
-    got = align_tokens(spark.createDataFrame(ROWS[8:10], SCHEMA), *paths).collect()
-    for row, (_, text, *_) in zip(sorted(got), ROWS[8:10], strict=True):
+    rows = [ROWS[8], ROWS[9], ROWS[-1]]
+    got = align_tokens(spark.createDataFrame(rows, SCHEMA), *paths).collect()
+    for row, (_, text, *_) in zip(sorted(got), rows, strict=True):
         a, b, _ = plain(paths, text)
         ids = [[int(i) for g in row.groups.split(";") for i in g.split("|")[k].split(",")] for k in (0, 1)]
         assert ids == [[i for i, *_ in a], [i for i, *_ in b]]
