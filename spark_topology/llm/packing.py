@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from ..session import run_folder
 from .token_files import crc32_of, with_end
 from .word_encoder import WordEncoder
-from .worker import gather, kept, list_array, text_slices, texts_of
+from .worker import SLICE_BYTES, gather, kept, list_array, text_slices, texts_of
 
 _PIECES = (
     "doc_id bigint, piece int, start bigint, length int, ids_crc32 bigint, block int, block_rank bigint, tokens array<int>"
@@ -77,7 +77,7 @@ def cut_pieces(documents: DataFrame, tokenizer_path: str, end_id: int, size: int
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = kept(("words", tokenizer_path), lambda: WordEncoder(tokenizer_path))
         block, seen = TaskContext.get().partitionId(), np.zeros(size + 1, np.int64)
-        for part in text_slices(batches):
+        for part in text_slices(batches, size=SLICE_BYTES // 2):
             ids, offsets = with_end(*encoder.encode(texts_of(part)), end_id)
             many = -(-np.diff(offsets) // size)
             row = np.repeat(np.arange(len(many)), many)

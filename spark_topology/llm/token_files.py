@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from .word_encoder import WordEncoder
-from .worker import kept, list_array, text_slices, texts_of
+from .worker import SLICE_BYTES, kept, list_array, text_slices, texts_of
 
 ROW_GROUP_BYTES = 32 << 20
 PAGE_BYTES = 256 << 10
@@ -51,7 +51,7 @@ def write_token_files(documents: DataFrame, path: str, tokenizer_path: str, end_
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = kept(("words", tokenizer_path), lambda: WordEncoder(tokenizer_path))
         block, before = TaskContext.get().partitionId(), 0
-        for part in text_slices(batches):
+        for part in text_slices(batches, size=SLICE_BYTES // 2):
             ids, offsets = with_end(*encoder.encode(texts_of(part)), end_id)
             sizes = np.diff(offsets)
             yield pa.RecordBatch.from_arrays(
