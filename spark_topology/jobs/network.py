@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from ..config import TopologyConfig
 from ..functions import ids
 from ..functions import tags as tagfn
-from ..operators import audits, links, nodes, points, vertices, ways
+from ..operators import audits, crossings, links, nearest, nodes, points, vertices, ways
 from ..plans.topology import build_from_names, build_topology, write_topology
 from ..session import run_folder
 from ..sources import tables
@@ -161,6 +161,11 @@ def near_miss_endpoints(spark: SparkSession, folder: str) -> DataFrame:
     return audits.near_miss_endpoints(_links(spark, folder))
 
 
+def unconnected_crossings(spark: SparkSession, folder: str) -> DataFrame:
+    """Pairs of ways that cross on one layer where they have no common vertex."""
+    return crossings.unconnected_crossings(_links(spark, folder))
+
+
 def duplicate_way_uuids(spark: SparkSession, folder: str) -> DataFrame:
     return audits.duplicate_way_uuids(_ways(spark, folder))
 
@@ -442,6 +447,15 @@ def dropped_features(spark: SparkSession, folder: str) -> DataFrame:
     return dropped_ways.unionByName(no_geom).unionByName(no_node).unionByName(outvoted).distinct()
 
 
+def nearest_nodes_for_points(spark: SparkSession, folder: str) -> DataFrame:
+    """For every tagged point that falls on no node: the nearest node of layer 1, which could take its tags."""
+    link_df = _stored(spark, "way_nodes", _links(spark, folder).select(*links.LINK_COLUMNS, "layer"))
+    node_df = nodes.build_nodes(link_df)
+    missed = points.keyed_points(_points(spark, folder), CONFIG).join(node_df, "node_id", "left_anti")
+    taggable = node_df.join(link_df.filter("layer = 1").select("node_id").distinct(), "node_id")
+    return nearest.nearest_nodes(missed.select("point_id", "lon", "lat"), taggable)
+
+
 def _class_inputs(spark, folder):
     from ..operators import classify
 
