@@ -109,12 +109,15 @@ def assemble_document(spark: SparkSession, folder: str) -> DataFrame:
     return _write_document(spark, folder)[0]
 
 
-def load_stored_topology(spark: SparkSession, folder: str) -> DataFrame:
-    """Key and reference violations of the stored tables, stored beside them."""
-    topo = _topology(spark, folder)
-    violations = stored_violations(topo)
-    store = TableStore(spark, run_folder(spark, "stored-topology-check"))
-    store.commit({"violations": violations}, meta={"source": folder})
+def load_stored_topology(spark: SparkSession, folder: str, report: str | None = None) -> DataFrame:
+    """Key and reference violations of the stored tables.
+
+    The list is stored in the folder ``report``, which may be one beside the
+    tables.  By default a new folder of the run takes it, as tables are often
+    kept where this job must not write.
+    """
+    store = TableStore(spark, report or run_folder(spark, "stored-topology-check"))
+    store.commit({"violations": stored_violations(_topology(spark, folder))}, meta={"source": folder})
     return store.read("violations")
 
 

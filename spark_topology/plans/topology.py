@@ -19,6 +19,7 @@ from ..functions import tags as tagfn
 from ..operators import audits, export, links, nodes, points, ways
 from ..operators.export import Topology
 from ..sources import osm_xml, tables
+from ..sources.catalog import replace_tables
 from ..sources.store import TableStore
 
 
@@ -74,19 +75,19 @@ def write_topology(build: Build, store: TableStore) -> dict:
     return store.commit(tabs, meta={"kind": "topology"}, keep=False)
 
 
-def build_from_names(spark: SparkSession, settings: dict, store: TableStore) -> None:
+def build_from_names(spark: SparkSession, settings: dict, store: TableStore) -> dict[str, str]:
     """Builds the network from and to tables that the session's catalog knows by name.
 
     Settings: ``source_ways`` and ``source_points`` name the inputs; ``nodes``,
     ``ways`` and ``links`` the outputs; ``resolution`` and ``prime`` are optional.
-    The outputs are views on the new version in ``store``; what they showed
-    before stays on disk.
+    Tables and views of the output names are replaced once all three new ones
+    are written; a failure leaves the earlier three in place.  Returns the names
+    under which those can still be read.
     """
     ways_df = tables.read_ways(spark, {"table": settings["source_ways"]})
     points_df = tables.read_points(spark, {"table": settings["source_points"]})
     write_topology(build_topology(ways_df, points_df, _config(settings)), store)
-    for name in ("nodes", "ways", "links"):
-        spark.sql(f"CREATE OR REPLACE VIEW {settings[name]} AS SELECT * FROM parquet.`{store.path(name)}`")
+    return replace_tables(spark, {settings[name]: store.path(name) for name in ("nodes", "ways", "links")})
 
 
 def read_topology(spark: SparkSession, folder: str | None = None, store: TableStore | None = None) -> Topology:

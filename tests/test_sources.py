@@ -2,10 +2,13 @@
 
 import struct
 
+import pytest
+
 from spark_topology.functions.tags import normalize_tags
 from spark_topology.jobs import network, stored
 from spark_topology.operators.points import extract_point_coordinates
 from spark_topology.sources import tables
+from spark_topology.sources.catalog import replace_tables
 
 
 def test_tag_text_must_be_one_whole_object(spark):
@@ -32,9 +35,30 @@ def test_named_tables_equal_paths(spark, odd):
     names = {"source_ways": "test_ways", "source_points": "test_points", "nodes": "test_nodes", "ways": "test_kept", "links": "test_links"}
     rows = lambda df: sorted((r.node_id, r.lon, r.lat, repr(r.tags)) for r in df.collect())
     got = network.build_named_tables(spark, names)
-    assert rows(got) == rows(network.build_topology_nodes(spark, odd))
+    want = rows(network.build_topology_nodes(spark, odd))
+    assert rows(got) == want
     network.build_named_tables(spark, names | {"resolution": 5})
-    assert spark.table("test_nodes").count() <= got.count()
+    assert spark.table("test_nodes").count() <= len(want)
+
+
+def test_replaced_tables(spark, tmp_path):
+    paths = {}
+    for name, n in (("plain", 3), ("viewed", 4), ("fresh", 5)):
+        paths[f"swap_{name}"] = str(tmp_path / name)
+        spark.range(n).write.parquet(paths[f"swap_{name}"])
+    spark.range(1).write.option("path", str(tmp_path / "old")).saveAsTable("swap_plain")
+    spark.sql("CREATE VIEW swap_viewed AS SELECT 1 AS id, 2 AS other UNION ALL SELECT 2, 3")
+    sizes = lambda: [spark.table(n).count() if spark.catalog.tableExists(n) else None for n in paths]
+
+    spark.range(1).createOrReplaceTempView("swap_shadowed")  # cannot be replaced, so the whole swap fails
+    with pytest.raises(ValueError):
+        replace_tables(spark, paths | {"swap_shadowed": paths["swap_plain"]})
+    assert sizes() == [1, 2, None]
+    assert not [t.name for t in spark.catalog.listTables() if t.name.startswith("swap_") and t.name not in (*paths, "swap_shadowed")]
+
+    earlier = replace_tables(spark, paths)
+    assert sizes() == [3, 4, 5]
+    assert {n: spark.table(t).count() for n, t in earlier.items()} == {"swap_plain": 1, "swap_viewed": 2}
 
 
 def test_lines_are_the_file(spark, odd):
