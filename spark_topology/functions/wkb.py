@@ -1,9 +1,9 @@
 """Decoding of WKB and EWKB geometry in Arrow batches.
 
 Spark has no function that lists the vertices of a binary geometry, so this
-module decodes them inside tasks, one Arrow batch at a time: the header of
-each geometry is read with ``struct`` and every coordinate block in one
-``numpy.frombuffer`` call.  Both byte orders, the EWKB SRID/Z/M flags and the
+module decodes them inside tasks, one Arrow batch at a time: plain lines
+together from the batch's buffers, other kinds one by one with ``struct`` and
+one ``numpy.frombuffer`` call per coordinate block.  Both byte orders, the EWKB SRID/Z/M flags and the
 ISO Z/M type codes (1000s, 2000s, 3000s) are understood; Z and M values are
 skipped.  Each coordinate sequence (a point, a line, a ring) is one *part*.
 """
@@ -14,6 +14,9 @@ import struct
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+
+SLICE_BYTES = 8 << 20
 
 # Geometry type codes of the WKB standard and their names.
 TYPE_NAMES = {
@@ -134,43 +137,93 @@ def _binary_rows(arr: pa.Array):
         yield i, v
 
 
+def _lines_at_once(data: np.ndarray, starts: np.ndarray, sizes: np.ndarray):
+    """Which geometries are whole lines, and for those: how many vertices, where the first lies, values per vertex, byte order."""
+    line = sizes >= 9
+    at = np.where(line, starts, 0)
+    big = data[at] == 0
+    line &= data[at] <= 1
+
+    def number(first: np.ndarray) -> np.ndarray:
+        read = np.zeros(len(first), np.int64)
+        for i in range(4):
+            read |= data[first + np.where(big, 3 - i, i)].astype(np.int64) << (8 * i)
+        return read
+
+    word = number(np.where(line, at + 1, 0))
+    iso, kind = np.divmod(word & 0x0FFFFFFF, 1000)
+    header = 5 + np.where(word & _EWKB_SRID, 4, 0)
+    line &= (kind == 2) & (iso <= 3) & (sizes >= header + 4)
+    many = number(np.where(line, at + header, 0))
+    values = 2 + ((word & _EWKB_Z != 0) | (iso == 1) | (iso == 3)) + ((word & _EWKB_M != 0) | (iso == 2) | (iso == 3))
+    line &= header + 4 + 8 * values * many <= sizes
+    return line, many, at + header + 4, values, big
+
+
+def _doubles(data: np.ndarray, at: np.ndarray, big: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The numbers at byte positions ``at`` and those right behind them."""
+    first, second = np.empty(len(at)), np.empty(len(at))
+    shift = (at % 8) * 2 + big
+    for way in np.unique(shift):
+        chosen = np.flatnonzero(shift == way)
+        skip = int(way) // 2
+        aligned = data[skip : skip + (len(data) - skip) // 8 * 8].view(">f8" if way % 2 else "<f8")
+        index = at[chosen] // 8
+        first[chosen], second[chosen] = aligned[index], aligned[index + 1]
+    return first, second
+
+
 def explode_batch(arr: pa.Array):
     """Vertices of every geometry of a binary Arrow array.
 
-    Returns flat numpy arrays ``(row, part, position, lon, lat)``; null,
-    empty and undecodable geometries give no vertices.
+    Returns flat numpy arrays ``(row, part, position, lon, lat)`` ordered by
+    row and position; null, empty and undecodable geometries give no vertices.
+    Lines, by far the commonest kind, are read all at once from the array's
+    buffers, other kinds one by one.
     """
-    rows, part_no, pos_no, lons, lats = [], [], [], [], []
-    for i, buf in _binary_rows(arr):
-        if not buf:
-            continue
+    if isinstance(arr, pa.ChunkedArray):
+        arr = arr.combine_chunks()
+    arr = arr.cast(pa.binary())
+    _, offsets, data = arr.buffers()
+    if data is None or not data.size:
+        return tuple(np.zeros(0, t) for t in (np.int64, np.int32, np.int32, np.float64, np.float64))
+    offsets = np.frombuffer(offsets, np.int32)[arr.offset : arr.offset + len(arr) + 1].astype(np.int64)
+    data, sizes = np.frombuffer(data, np.uint8), np.diff(offsets)
+    if arr.null_count:
+        sizes = np.where(arr.is_valid().to_numpy(zero_copy_only=False), sizes, 0)
+    line, many, first, values, big = _lines_at_once(data, offsets[:-1], sizes)
+    line_rows = np.flatnonzero(line)
+    many = many[line_rows]
+    row = np.repeat(line_rows, many)
+    position = np.arange(len(row)) - np.repeat(np.cumsum(many) - many, many)
+    lon, lat = _doubles(data, first[row] + 8 * values[row] * position, big[row])
+    found = [[row], [np.ones(len(row), np.int32)], [(position + 1).astype(np.int32)], [lon], [lat]]
+    for i in np.flatnonzero(~line & (sizes > 0)).tolist():
         try:
-            _, parts = decode(buf)
+            _, parts = decode(arr[i].as_py())
         except (InvalidGeometry, struct.error):
             continue
-        start = 1
-        for p, xy in enumerate(parts, start=1):
-            n = xy.shape[0]
-            if n == 0:
-                continue
-            rows.append(np.full(n, i, dtype=np.int64))
-            part_no.append(np.full(n, p, dtype=np.int32))
-            pos_no.append(np.arange(start, start + n, dtype=np.int32))
-            lons.append(xy[:, 0])
-            lats.append(xy[:, 1])
-            start += n
-    if not rows:
-        empty_i = np.zeros(0, dtype=np.int64)
-        empty_s = np.zeros(0, dtype=np.int32)
-        empty_d = np.zeros(0, dtype=np.float64)
-        return empty_i, empty_s, empty_s, empty_d, empty_d
-    return (
-        np.concatenate(rows),
-        np.concatenate(part_no),
-        np.concatenate(pos_no),
-        np.ascontiguousarray(np.concatenate(lons), dtype=np.float64),
-        np.ascontiguousarray(np.concatenate(lats), dtype=np.float64),
-    )
+        lengths = [len(xy) for xy in parts]
+        xy = np.concatenate([np.zeros((0, 2)), *parts])
+        part = np.repeat(np.arange(1, len(parts) + 1, dtype=np.int32), lengths)
+        for column, new in zip(found, (np.full(len(xy), i), part, np.arange(1, len(xy) + 1, dtype=np.int32), xy[:, 0], xy[:, 1])):
+            column.append(new)
+    columns = [np.concatenate(c) for c in found]
+    if len(found[0]) > 1:
+        order = np.argsort(columns[0], kind="stable")
+        columns = [c[order] for c in columns]
+    return tuple(columns)
+
+
+def slices(arr: pa.Array, size: int = SLICE_BYTES):
+    """Ranges ``(start, length)`` of rows with about ``size`` bytes of geometry, or one longer row."""
+    ends = np.cumsum(pc.fill_null(pc.binary_length(arr), 0).to_numpy(zero_copy_only=False), dtype=np.int64)
+    start = 0
+    while start < len(ends):
+        before = ends[start - 1] if start else 0
+        stop = max(start + 1, int(np.searchsorted(ends, before + size, side="right")))
+        yield start, stop - start
+        start = stop
 
 
 def describe_batch(arr: pa.Array) -> dict[str, list]:

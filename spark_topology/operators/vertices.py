@@ -47,7 +47,7 @@ def _explode_binary(df: DataFrame, geom: str, keep: list[str]) -> DataFrame:
     names = keep + [f.name for f in VERTEX_FIELDS]
 
     def explode(batches):
-        for batch in batches:
+        for batch in (b.slice(*part) for b in batches for part in wkb.slices(b.column(geom))):
             row, part, position, lon, lat = explode_batch(batch.column(geom))
             index = pa.array(row, type=pa.int64())
             cols = [batch.column(k).take(index) for k in keep]

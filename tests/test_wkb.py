@@ -95,3 +95,27 @@ def test_round_trip_of_encoder():
     for big in (False, True):
         _, parts = wkb.decode(wkb.encode_linestring(coords, big_endian=big, srid=4326))
         assert [tuple(p) for p in parts[0]] == coords
+
+
+def test_lines_read_at_once_equal_lines_read_one_by_one():
+    rng = np.random.default_rng(6)
+    rows = [None, b"", b"\x01", b"\x01\x02\x00\x00\x00", b"\x02" * 40, struct.pack("<BII", 1, 2, 9), struct.pack("<BII", 1, 2, 0)]
+    for i in range(400):
+        coords = rng.normal(size=(int(rng.integers(0, 9)), 3))
+        form = i % 6
+        line = _wkb(2, _line(coords[:, : 3 if form in (2, 3) else 2].tolist(), 3 if form in (2, 3) else 2), big=i % 4 == 1, srid=4326 if i % 5 == 0 else None, z=form == 2, iso_z=form == 3)
+        rows.append(line[:-3] if form == 4 and i % 7 == 0 else line + b"x" if form == 5 and i % 3 == 0 else line)
+        if i % 11 == 0:
+            rows.append(_wkb(1, lambda e: struct.pack(e + "dd", i, -i), big=i % 2 == 1))
+    want = []
+    for i, buf in enumerate(rows):
+        try:
+            parts = wkb.decode(buf)[1] if buf else []
+        except (wkb.InvalidGeometry, struct.error):
+            continue
+        places = [(p, *xy) for p, part in enumerate(parts, 1) for xy in part.tolist()]
+        want += [(i, p, k, x, y) for k, (p, x, y) in enumerate(places, 1)]
+    whole = pa.array([b"skipped", *rows], pa.binary())[1:]
+    assert list(zip(*(c.tolist() for c in wkb.explode_batch(whole)))) == want
+    assert sum(n for _, n in wkb.slices(whole, 100)) == len(rows)
+    assert [len(c) for c in wkb.explode_batch(whole[:2])] == [0] * 5
