@@ -34,7 +34,7 @@ from .worker import text_slices, texts_of
 SAMPLE_DOCUMENTS = 1500
 LEAST_RATIO = 20.0
 LEAST_SURPRISE = 24.0  # minus the logarithm of the chance that a beginning leans so far by luck
-QUIET_WINDOWS = 3000  # windows without telling words are all alike, so their number only sets their weight
+PENALTY = 0.3  # on the squares of learnt weights
 BEGINNINGS = range(3, 12)
 WINDOW = 32
 PUNCTUATION = ".,;:!?#$%&*\"'()[]<>"
@@ -98,13 +98,19 @@ class Tagger:
         return found
 
 
-def _train_chain(kinds: np.ndarray, states: np.ndarray, n_kinds: int, rounds: int = 100) -> tuple[np.ndarray, float, np.ndarray]:
-    """Maximum likelihood with a small penalty for windows of token kinds (-1: ordinary) and their states."""
+def _train_chain(kinds: np.ndarray, states: np.ndarray, many: np.ndarray, n_kinds: int, rounds: int = 100) -> tuple[np.ndarray, float, np.ndarray]:
+    """Maximum likelihood with a small penalty for windows of token kinds (-1: ordinary) and their states, each seen ``many`` times."""
     n, size = kinds.shape
     shape = n_kinds + 1 + 4  # weights, bias, transitions
     value, mean, square = np.zeros(shape), np.zeros(shape), np.zeros(shape)
     before = np.concatenate([np.zeros((n, 1), np.int64), states[:, :-1]], axis=1)
-    told = np.concatenate([np.bincount(kinds[states == 1] + 1, minlength=n_kinds + 1)[1:], [states.sum()], np.bincount((before * 2 + states).ravel(), minlength=4)])
+    each = np.repeat(many, size)
+
+    def totals(toxic: np.ndarray, moves: np.ndarray) -> np.ndarray:
+        toxic = toxic.ravel() * each
+        return np.concatenate([np.bincount(kinds.ravel() + 1, toxic, n_kinds + 1)[1:], [toxic.sum()], moves.ravel()])
+
+    told = totals(states, np.bincount((before * 2 + states).ravel(), each, 4))
     for turn in range(1, rounds + 1):
         step = np.exp(value[-4:].reshape(2, 2))
         emit = np.exp(np.append(value[:n_kinds], 0.0)[kinds] + value[n_kinds])  # kind -1 takes the appended 0
@@ -121,11 +127,10 @@ def _train_chain(kinds: np.ndarray, states: np.ndarray, n_kinds: int, rounds: in
             seen = behind * np.stack([np.ones(n), emit[:, t]], axis=1)
             start = ahead[t - 1] if t else np.tile([1.0, 0.0], (n, 1))
             pair = start[:, :, None] * step[None] * seen[:, None]
-            moves += (pair / pair.sum(axis=(1, 2), keepdims=True)).sum(axis=0)
+            moves += (pair * (many / pair.sum(axis=(1, 2)))[:, None, None]).sum(axis=0)
             behind = seen @ step.T
             behind /= behind.sum(axis=1, keepdims=True)
-        expected = np.concatenate([np.bincount(kinds.ravel() + 1, toxic.ravel(), n_kinds + 1)[1:], [toxic.sum()], moves.ravel()])
-        slope = (told - expected) / n - 1e-4 * value
+        slope = (told - totals(toxic, moves) - PENALTY * value) / many.sum()
         mean, square = 0.9 * mean + 0.1 * slope, 0.99 * square + 0.01 * slope**2
         value += 0.3 * (mean / (1 - 0.9**turn)) / (np.sqrt(square / (1 - 0.99**turn)) + 1e-9)
     return value[:n_kinds], float(value[n_kinds]), value[-4:].reshape(2, 2)
@@ -178,9 +183,9 @@ def train_tagger(documents: DataFrame, labels: DataFrame) -> Tagger:
     states = ((kinds >= 0) & toxic).astype(np.int64)
     rest = -len(kinds) % WINDOW  # ordinary tokens fill the last window
     kinds, states = (np.append(x, np.full(rest, fill)).reshape(-1, WINDOW) for x, fill in ((kinds, -1), (states, 0)))
-    speaks = (kinds >= 0).any(axis=1)
-    keep = np.concatenate([np.flatnonzero(speaks), np.flatnonzero(~speaks)[:QUIET_WINDOWS]])
-    return Tagger(telling, *_train_chain(kinds[keep], states[keep], len(telling)))
+    # Equal windows are trained on once, with their number; most have no telling word and are all alike.
+    windows, many = np.unique(np.concatenate([kinds, states], axis=1), axis=0, return_counts=True)
+    return Tagger(telling, *_train_chain(windows[:, :WINDOW], windows[:, WINDOW:], many, len(telling)))
 
 
 def _spans(text: str, places: list[int], chances: np.ndarray) -> list[dict]:
