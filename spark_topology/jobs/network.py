@@ -117,12 +117,17 @@ def build_way_nodes(spark: SparkSession, folder: str) -> DataFrame:
     return _stored(spark, "way_nodes", links.build_way_nodes(_ways(spark, folder), CONFIG))
 
 
+def _way_nodes(spark: SparkSession, folder: str) -> DataFrame:
+    """The link table as a plan, for jobs that read it once."""
+    return links.build_way_nodes(_ways(spark, folder), CONFIG)
+
+
 def build_nodes(spark: SparkSession, folder: str) -> DataFrame:
-    return nodes.build_nodes(build_way_nodes(spark, folder))
+    return nodes.build_nodes(_way_nodes(spark, folder))
 
 
 def junction_nodes(spark: SparkSession, folder: str) -> DataFrame:
-    return audits.junction_nodes(build_way_nodes(spark, folder))
+    return audits.junction_nodes(_way_nodes(spark, folder))
 
 
 def node_degree_histogram(spark: SparkSession, folder: str) -> DataFrame:
@@ -134,7 +139,7 @@ def busiest_nodes_top(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def closed_ways(spark: SparkSession, folder: str) -> DataFrame:
-    return audits.closed_ways(build_way_nodes(spark, folder))
+    return audits.closed_ways(_way_nodes(spark, folder))
 
 
 def dead_end_nodes(spark: SparkSession, folder: str) -> DataFrame:
@@ -142,7 +147,7 @@ def dead_end_nodes(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def repeated_vertices(spark: SparkSession, folder: str) -> DataFrame:
-    return audits.repeated_vertices(build_way_nodes(spark, folder))
+    return audits.repeated_vertices(_way_nodes(spark, folder))
 
 
 def layer_summary(spark: SparkSession, folder: str) -> DataFrame:
@@ -293,7 +298,7 @@ def longest_ways_top(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def approx_distinct_nodes(spark: SparkSession, folder: str) -> DataFrame:
-    link_df = build_way_nodes(spark, folder)
+    link_df = _way_nodes(spark, folder)
     return link_df.agg(
         F.approx_count_distinct("node_id", 0.005).cast("double").alias("n_nodes"),
         F.count(F.lit(1)).alias("n_links"),
