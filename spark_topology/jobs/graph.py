@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions import ids
-from ..operators import graph, links, nodes, routing
+from ..operators import cuts, graph, links, nodes, routing
 from ..operators.ranks import with_global_rank
 from ..session import run_folder
 from ..sources import tables
@@ -46,6 +46,11 @@ def hop_distance_from_node(spark: SparkSession, folder: str) -> DataFrame:
     return graph.hop_distances(build_way_nodes(spark, folder), junction_node_id(spark))
 
 
+def critical_ways(spark: SparkSession, folder: str) -> DataFrame:
+    """Ways whose removal would cut off nodes that other ways share."""
+    return cuts.critical_ways(build_way_nodes(spark, folder))
+
+
 def build_routing_edges(spark: SparkSession, folder: str) -> DataFrame:
     """Edges between junctions with their length, over the ways of both way tables together."""
     ways = tables.read_table(spark, folder, "ways")
