@@ -17,6 +17,15 @@ TAG_MAP = "map<string,string>"
 _JSON_OPTIONS = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
+# The parser writes fractions and exponents its own way, so such numbers pass it as
+# texts behind this mark.  Texts that hold the mark themselves, or control characters,
+# which JSON does not allow, are left as they are.
+_MARK = "\x01"
+_ODD_NUMBER = r"[0-9][.eE]|-0"
+_HOLDS_MARK = r"\\u0001|[\x01\x02]"
+_NUMBER = r"(?<![0-9.eE+-])(-?(?:0|[1-9][0-9]*)(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?)(?=[ \t\r\n]*[,}\]])"
+
+
 def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
@@ -36,20 +45,44 @@ def last_value_wins(m: Column) -> Column:
     return F.when(F.size(F.array_distinct(keys)) == n, m).otherwise(F.map_from_entries(kept))
 
 
+def _has_odd_number(text: Column) -> Column:
+    return text.rlike(_ODD_NUMBER) & ~text.rlike(_HOLDS_MARK)
+
+
+def _mark_numbers(text: Column) -> Column:
+    """JSON text with each number turned into a text behind the mark."""
+    hidden = F.replace(F.replace(text, F.lit("\\\\"), F.lit("\x01")), F.lit('\\"'), F.lit("\x02"))
+    # With escapes hidden, every second part between quotes lies outside texts.
+    parts = F.transform(
+        F.split(hidden, '"'),
+        lambda part, i: F.when(i % 2 == 0, F.regexp_replace(part, _NUMBER, '"\\\\u0001$1"')).otherwise(part),
+    )
+    return F.replace(F.replace(F.array_join(parts, '"'), F.lit("\x02"), F.lit('\\"')), F.lit("\x01"), F.lit("\\\\"))
+
+
+def _unmark_numbers(m: Column) -> Column:
+    inner = lambda v: F.regexp_replace(v, r'(?<!\\)"\\u0001([^"]*)"', "$1")
+    return F.transform_values(m, lambda k, v: F.when(v.startswith(_MARK), F.substring(v, 2, 1 << 30)).when(v.contains('"\\u0001'), inner(v)).otherwise(v))
+
+
 def parse_object(text: Column | str) -> Column:
     """JSON object text to a tag map; null when null, not an object or not JSON.
 
     The parser stops after the first complete value, so the text is read as
-    the first element of a list that must close right behind it.
+    the first element of a list that must close right behind it.  Numbers keep
+    the form they are written in.
 
     Repeated keys are still present; pass the result through
     ``last_value_wins`` (``with_tag_map`` does both in two projections so the
     JSON is parsed once).
     """
-    listed = F.concat(F.lit("["), _col(text), F.lit(",null]"))
+    text = _col(text)
+    odd = _has_odd_number(text)
+    listed = F.concat(F.lit("["), F.when(odd, _mark_numbers(text)).otherwise(text), F.lit(",null]"))
     parsed = F.from_json(listed, f"array<{TAG_MAP}>", _JSON_OPTIONS)
     whole = lambda a: F.when((F.size(a) == 2) & F.get(a, F.lit(1)).isNull(), F.get(a, F.lit(0)))
-    return F.transform(F.array(parsed), whole)[0]
+    found = F.transform(F.array(parsed), whole)
+    return F.transform(found, lambda m: F.when(odd, _unmark_numbers(m)).otherwise(m))[0]
 
 
 def normalize_tags(text: Column | str) -> Column:

@@ -89,20 +89,27 @@ def read_way_state(spark: SparkSession, table_root: str) -> DataFrame:
 def start_edit_activity(feed: DataFrame, table_root: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
     """Edits per editor and hour, with window state kept for rows up to 72 hours late.
 
-    Sets of change and way ids make re-delivered rows count once; the state
-    of one window holds only that hour's ids of one editor.
+    Each change and each way of an editor's hour is one small row of state, so
+    re-delivered rows count once and no row grows with an editor's activity.
     """
-    windows = (
-        feed.withWatermark("changed_at", LATE_ARRIVAL)
-        .groupBy(F.window("changed_at", "1 hour").alias("w"), "user_id")
-        .agg(F.collect_set("change_id").alias("changes"), F.collect_set("way_id").alias("ways"))
-        .select(
-            F.col("w.start").alias("window_start"),
-            "user_id",
-            F.size("changes").cast("bigint").alias("n_changes"),
-            F.size("ways").cast("bigint").alias("n_ways"),
+    seen = F.explode(
+        F.array(
+            F.struct(F.lit("change").alias("kind"), F.col("change_id").alias("id")),
+            F.struct(F.lit("way").alias("kind"), F.col("way_id").alias("id")),
         )
     )
+    once = (
+        feed.withWatermark("changed_at", LATE_ARRIVAL)
+        .select(F.window("changed_at", "1 hour").alias("w"), "user_id", seen.alias("seen"))
+        .select("w", "user_id", "seen.kind", "seen.id")
+        .dropDuplicates(["w", "user_id", "kind", "id"])
+    )
+    distinct = lambda kind: F.count(F.when(F.col("kind") == kind, F.col("id")))
+    windows = (
+        once.groupBy("w", "user_id")
+        .agg(distinct("change").alias("n_changes"), distinct("way").alias("n_ways"))
+        .select(F.col("w.start").alias("window_start"), "user_id", "n_changes", "n_ways")
+    )
     writer = windows.writeStream.outputMode("update").foreachBatch(_batch_writer(table_root)).option(
         "checkpointLocation", checkpoint
     )

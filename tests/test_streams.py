@@ -23,6 +23,20 @@ def test_edit_activity_equals_batch_counts(spark, odd):
     assert got == want
 
 
+def test_edit_activity_counts_redelivered_rows_once(spark):
+    root = tempfile.mkdtemp(prefix="feed-redelivered-")
+    incoming, table, ckpt = (os.path.join(root, n) for n in ("incoming", "table", "checkpoint"))
+    made = lambda ids: spark.createDataFrame([(i, i // 2, 7) for i in ids], "change_id long, way_id long, user_id long").select(
+        *(F.col(f.name) if f.name in ("change_id", "way_id", "user_id") else F.lit(None).cast(f.dataType).alias(f.name) for f in tables.WAY_CHANGES_SCHEMA if f.name != "changed_at"),
+        F.timestamp_seconds(F.lit(3600 * 480_000) + F.col("change_id")).alias("changed_at"),
+    )
+    for ids in (range(0, 10), range(5, 15)):
+        made(ids).write.mode("append").parquet(incoming)
+        feedstream.start_edit_activity(feedstream.read_feed_stream(spark, incoming), table, ckpt).awaitTermination()
+    rows = feedstream.read_edit_activity(spark, table).collect()
+    assert [(r.user_id, r.n_changes, r.n_ways) for r in rows] == [(7, 15, 8)]
+
+
 def test_way_state_survives_restart(spark, odd):
     """The feed arrives as three files in received_at order; the query stops after each
     one and resumes from its checkpoint."""
