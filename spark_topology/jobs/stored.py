@@ -160,8 +160,7 @@ def _write_document(spark: SparkSession, folder: str) -> tuple[DataFrame, str]:
     root = run_folder(spark, "osm-export")
     document = export.assemble_document(_topology(spark, folder), EXPORT_OPTIONS)
     sections, target = TableStore(spark, root).begin().write("sections", document), f"{root}/network.osm"
-    osm_xml.write_osm_xml(sections, target)
-    osm_xml.check_well_formed(spark, target)
+    osm_xml.write_osm_xml(sections, target, checked_root="osm")
     return sections, target
 
 

@@ -18,6 +18,7 @@ from ..config import ExportOptions, TopologyConfig
 from ..functions import tags as tagfn
 from ..operators import audits, export, links, nodes, points, ways
 from ..operators.export import Topology
+from ..session import run_folder
 from ..sources import osm_xml, tables
 from ..sources.catalog import replace_tables
 from ..sources.store import TableStore
@@ -107,12 +108,13 @@ def export_osm(
     """Writes the stored topology as one OSM XML document.
 
     Returns ``(document, rejected)``: the written rows ``(section, id, xml)``
-    (kept on executors, memory then disk, for reports on what was written)
+    (stored under the checkpoint folder, for reports on what was written)
     and the elements left out.  Rejected elements (duplicate ids, null
     coordinates) are left out and links to them dropped, so every reference
     in the file resolves.
     """
-    document = export.assemble_document(topo, options).persist(StorageLevel.MEMORY_AND_DISK)
+    spark = topo.nodes.sparkSession
+    document = TableStore(spark, run_folder(spark, "document")).begin().write("sections", export.assemble_document(topo, options))
     osm_xml.write_osm_xml(document, path, single_file=single_file)
     return document, export.split_renderable(topo).filter(F.col("reason").isNotNull())
 
