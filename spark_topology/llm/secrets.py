@@ -20,6 +20,8 @@ other, repeated or without an id.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -63,23 +65,78 @@ ENCODINGS = [
 ]
 
 
+def _with(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, computing ``value`` once however often it is used."""
+    return F.transform(F.array(value), use)[0]
+
+
+def _running(values: Column, merge: Callable[[Column, Column], Column]) -> Column:
+    """The values from 0 up to each position merged, as by addition or ``greatest``.
+
+    Appending to an array copies it, so values are merged in blocks of about the
+    square root of their number, and then each block with those before it.
+    """
+
+    def merged(values: Column) -> Column:
+        last = lambda done: F.coalesce(F.try_element_at(done, F.lit(-1)), F.lit(0))
+        return F.aggregate(values, F.array().cast("array<int>"), lambda done, v: F.array_append(done, merge(last(done), v)))
+
+    def in_blocks(values: Column) -> Column:
+        size = F.ceil(F.sqrt(F.size(values))).cast("int")
+        starts = F.sequence(F.lit(1), F.size(values), size)
+        blocks = F.transform(starts, lambda at: merged(F.slice(values, at, size)))
+        before = lambda blocks: F.concat(F.array(F.lit(0)), merged(F.transform(blocks, lambda b: F.element_at(b, -1))))
+        joined = lambda blocks: F.zip_with(F.slice(before(blocks), F.lit(1), F.size(blocks)), blocks, lambda base, b: F.transform(b, lambda v: merge(base, v)))
+        return F.when(F.size(values) > 0, F.flatten(_with(blocks, joined))).otherwise(F.array().cast("array<int>"))
+
+    return _with(values, in_blocks)
+
+
 def _spans(text: Column, pattern: str, kind: str) -> Column:
     """Leftmost matches that do not overlap, as ``(start, end, kind, found)``."""
     found = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
     between = F.transform(F.split(text, F.lit(pattern)), F.length)
     none = F.array().cast("array<struct<start:int,end:int,kind:string,found:string>>")
 
-    def step(m: Column, pair: Column) -> Column:
-        start = m["at"] + pair["gap"]
-        end = start + F.length(pair["found"])
-        span = F.struct(start.alias("start"), end.alias("end"), F.lit(kind).alias("kind"), pair["found"].alias("found"))
-        return F.struct(end.alias("at"), F.array_append(m["spans"], span).alias("spans"))
-
-    pairs = F.zip_with(between, found, lambda gap, found: F.struct(gap.alias("gap"), found.alias("found")))
-    walked = F.aggregate(
-        F.filter(pairs, lambda p: p["found"].isNotNull()), F.struct(F.lit(0).alias("at"), none.alias("spans")), step, lambda m: m["spans"]
+    def placed(found: Column) -> Column:
+        steps = F.zip_with(F.slice(between, F.lit(1), F.size(found)), found, lambda gap, f: gap + F.length(f))
+        return F.zip_with(
+            _running(steps, lambda a, b: a + b),
+            found,
+            lambda end, f: F.struct((end - F.length(f)).alias("start"), end.alias("end"), F.lit(kind).alias("kind"), f.alias("found")),
+        )
+
+    return F.when(text.rlike(pattern), _with(found, placed)).otherwise(none)
+
+
+def _apart(spans: Column, known: Column) -> Column:
+    """``spans`` that overlap none of ``known``."""
+    # By where known spans start and the others end, a span overlaps if a known one before it ends behind its start.
+    events = F.array_sort(
+        F.concat(
+            F.transform(spans, lambda s: F.struct(s["end"].alias("at"), F.lit(0).alias("until"), s.alias("span"))),
+            F.transform(known, lambda k: F.struct(k["start"].alias("at"), k["end"].alias("until"), F.lit(None).alias("span"))),
+        )
     )
-    return F.when(text.rlike(pattern), walked).otherwise(none)
+
+    def kept(events: Column) -> Column:
+        reached = _running(F.transform(events, lambda e: e["until"]), F.greatest)
+        free = F.zip_with(events, reached, lambda e, r: F.when(r <= e["span"]["start"], e["span"]))
+        return F.filter(free, lambda s: s.isNotNull())
+
+    return F.when((F.size(spans) > 0) & (F.size(known) > 0), _with(events, kept)).otherwise(spans)
+
+
+def _outermost(spans: Column) -> Column:
+    """``spans`` that lie in no other one; of equal ones, one."""
+    ordered = F.array_sort(F.transform(spans, lambda s: F.struct(s["start"].alias("start"), (-s["end"]).alias("back"))))
+
+    def kept(ordered: Column) -> Column:
+        reached = F.concat(F.array(F.lit(0)), _running(F.transform(ordered, lambda s: -s["back"]), F.greatest))
+        outer = F.zip_with(ordered, F.slice(reached, F.lit(1), F.size(ordered)), lambda s, r: F.when(-s["back"] > r, s))
+        return F.filter(outer, lambda s: s.isNotNull())
+
+    return F.transform(_with(ordered, kept), lambda s: F.struct(s["start"].alias("start"), (-s["back"]).alias("end"), F.lit("random").alias("kind")))
 
 
 def _two_sided(z: Column) -> Column:
@@ -124,15 +181,19 @@ def randomness(found: Column) -> Column:
 
 
 def find_secrets(documents: DataFrame) -> DataFrame:
-    """``documents`` with ``secrets``: spans ``(start, end, kind)`` in order, of kinds assign, access, hex and random."""
-    spark = documents.sparkSession
+    """``documents`` with ``secrets``: spans ``(start, end, kind)`` in order, of kinds assign, access, hex and random.
+
+    It replaces a column of that name.
+    """
+    spark, documents = documents.sparkSession, documents.drop("secrets")
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
     value = lambda s: F.length(F.regexp_extract(s["found"], ASSIGN, 2)) >= 6
     known = F.concat(F.filter(_spans(text, ASSIGN, "assign"), value), _spans(text, ACCESS, "access"), _spans(text, HEX, "hex"))
-    scanned = documents.withColumn("_known", known).withColumn("_tried", F.concat(_spans(text, UNBROKEN, "random"), _spans(text, BESIDE_SLASH, "random")))
-    overlaps = lambda s: F.exists("_known", lambda k: (k["start"] < s["end"]) & (s["start"] < k["end"]))
+    unbroken = F.concat(_spans(text, UNBROKEN, "random"), _spans(text, BESIDE_SLASH, "random"))
+    # The given columns travel in one, so that their names cannot clash with those made here.
+    scanned = documents.select(F.struct("*").alias("row"), known.alias("known"), unbroken.alias("tried"))
     tried = F.transform(
-        F.filter("_tried", lambda s: ~overlaps(s)),
+        _apart(F.col("tried"), F.col("known")),
         lambda s: F.struct(
             s["start"].alias("start"),
             s["end"].alias("end"),
@@ -140,13 +201,13 @@ def find_secrets(documents: DataFrame) -> DataFrame:
             F.floor(-F.log10(F.greatest(randomness(s["found"]), F.lit(1e-60))) * _BINS_PER_DECADE).alias("bin"),
         ),
     )
-    bare = F.transform("_known", lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end"), s["kind"].alias("kind")))
+    bare = F.transform("known", lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end"), s["kind"].alias("kind")))
     folder = run_folder(spark, "secrets")
-    scanned.withColumn("_tried", tried).withColumn("_known", bare).write.parquet(folder)
+    scanned.select("row", bare.alias("known"), tried.alias("tried")).write.parquet(folder)
     rows = spark.read.parquet(folder)
 
     # From the smallest p-value up: dismissed are all up to the last bin whose p-value is below its share of the class.
-    bins = rows.select(F.explode("_tried").alias("s")).groupBy("s.class", "s.bin").agg(F.count(F.lit(1)).alias("n"))
+    bins = rows.select(F.explode("tried").alias("s")).groupBy("s.class", "s.bin").agg(F.count(F.lit(1)).alias("n"))
     smaller, whole = Window.partitionBy("class").orderBy(F.desc("bin")), Window.partitionBy("class")
     dismissed = (
         bins.withColumn("share", F.sum("n").over(smaller) / F.sum("n").over(whole))
@@ -156,13 +217,8 @@ def find_secrets(documents: DataFrame) -> DataFrame:
     )
     limits = {row["class"]: row["bin"] for row in dismissed.collect()}  # one row per length class
     passes = lambda s: s["bin"] < F.element_at(F.array(*(F.lit(limits.get(c, 1 << 40)) for c in range(LAST_CLASS + 1))), s["class"].cast("int") + 1)
-    inside = lambda s, t: (t["start"] <= s["start"]) & (s["end"] <= t["end"]) & (s["end"] - s["start"] < t["end"] - t["start"])
-    random = F.transform(
-        F.filter("_random", lambda s: ~F.exists("_random", lambda t: inside(s, t))),
-        lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end"), F.lit("random").alias("kind")),
-    )
-    rows = rows.withColumn("_random", F.filter("_tried", passes))
-    return rows.withColumn("secrets", in_order(F.concat("_known", random))).drop("_known", "_tried", "_random")
+    found = F.concat("known", _outermost(F.filter("tried", passes)))
+    return rows.select("row.*", in_order(found).alias("secrets"))
 
 
 def in_order(spans: Column) -> Column:
@@ -178,13 +234,25 @@ def spans_text(spans: Column) -> Column:
 
 
 def masked(text: Column, spans: Column, mask: str = "[secret]") -> Column:
-    """``text`` with each span, or run of overlapping spans, replaced by ``mask``."""
-
-    def step(m: Column, s: Column) -> Column:
-        gap = F.substring(text, m["at"] + 1, s["start"] - m["at"])
-        out = F.when(s["start"] >= m["at"], F.concat(m["out"], gap, F.lit(mask))).otherwise(m["out"])
-        return F.struct(F.greatest(m["at"], s["end"]).alias("at"), out.alias("out"))
-
-    start = F.struct(F.lit(0).alias("at"), F.lit("").alias("out"))
-    end = lambda m: F.concat(m["out"], F.substring(text, m["at"] + 1, F.length(text)))
-    return F.when(F.size(spans) > 0, F.aggregate(spans, start, step, end)).otherwise(text)
+    """``text`` with each span, or run of overlapping spans, replaced by ``mask``; ``spans`` are in order of their starts."""
+    size = 1024
+
+    def between(parts: Column, start: Column, end: Column) -> Column:
+        """The characters from ``start`` to ``end``, without counting from the beginning of the text."""
+        first, last = F.floor(start / size).cast("int"), F.floor(end / size).cast("int")
+        part = lambda i: F.coalesce(F.try_element_at(parts, i + 1), F.lit(""))
+        head = F.substring(part(first), (start % size) + 1, F.when(first == last, end - start).otherwise(F.lit(size)))
+        rest = F.concat(F.array_join(F.slice(parts, first + 2, F.greatest(last - first - 1, F.lit(0))), ""), F.substring(part(last), F.lit(1), end % size))
+        return F.when(first == last, head).otherwise(F.concat(head, rest))
+
+    def replaced(given: Column) -> Column:
+        parts, spans = given["parts"], given["spans"]
+        ends = F.concat(F.array(F.lit(0)), _running(F.transform(spans, lambda s: s["end"]), F.greatest))
+        gaps = F.zip_with(ends, F.transform(spans, lambda s: s["start"]), lambda end, start: F.struct(end.alias("start"), F.coalesce(start, given["length"]).alias("end")))
+        # Overlapping spans leave no gap between them, but neighbours have an empty one and a mask each.
+        gaps = F.filter(gaps, lambda g: g["start"] <= g["end"])
+        return F.array_join(F.transform(gaps, lambda g: between(parts, g["start"], g["end"])), mask)
+
+    parts = F.regexp_extract_all(text, F.lit(f"(?s).{{1,{size}}}"), F.lit(0))
+    given = F.struct(parts.alias("parts"), spans.alias("spans"), F.length(text).alias("length"))
+    return F.when(F.size(spans) > 0, _with(given, replaced)).otherwise(text)

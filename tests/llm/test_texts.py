@@ -4,6 +4,7 @@ import hashlib
 import os
 import random
 import re
+import time
 
 import pyarrow as pa
 import pytest
@@ -104,6 +105,27 @@ def test_known_secrets(spark):
         assert known == expected_spans(row.text or "")
 
 
+def test_texts_full_of_secrets(spark):
+    # All credentials here are made up.
+    rng = random.Random(4)
+    lines = [f"{rng.choice(['token', 'api_key'])}={rng.getrandbits(70):018x}{rng.choice(['', '/x'])}{rng.choice(' ,é')}" for _ in range(32000)]
+    texts = ["".join(lines[:n]) for n in (1, 2, 3, 50, 32000)]
+    given = spark.createDataFrame([(t, i, i) for i, t in enumerate(texts)], "text string, known int, tried int")
+    found = secrets.find_secrets(given)
+    begun = time.monotonic()
+    rows = found.select("text", "known", "tried", "secrets", secrets.masked(F.col("text"), F.col("secrets")).alias("masked")).collect()
+    assert time.monotonic() - begun < 30
+    assert sorted((r.known, r.tried) for r in rows) == [(i, i) for i in range(5)]
+    for row in rows:
+        assert [(s.kind, s.start, s.end) for s in row.secrets if s.kind != "random"] == expected_spans(row.text)
+        want, at = "", 0
+        for span in row.secrets:
+            if span.start >= at:
+                want += row.text[at : span.start] + "[secret]"
+            at = max(at, span.end)
+        assert row.masked == want + row.text[at:]
+
+
 def test_random_strings_are_told_from_ordinary_ones(spark):
     rng = random.Random(5)
     letters = secrets.LETTERS + secrets.LETTERS.upper() + "0123456789"
