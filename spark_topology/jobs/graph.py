@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions import ids
-from ..operators import cuts, graph, links, nodes, routing
+from ..operators import cuts, graph, links, nodes, parts, reach, routing, ways
 from ..operators.ranks import with_global_rank
+from ..plans.topology import build_topology, write_topology
 from ..session import run_folder
 from ..sources import tables
 from ..sources.store import TableStore
@@ -68,3 +69,33 @@ def heal_network(spark: SparkSession, folder: str) -> DataFrame:
     version.write("nodes", nodes.build_nodes(healed))
     version.publish({"step": "heal"})
     return healed.select("way_id", "position", "old_node_id", "node_id")
+
+
+def split_multipart_ways(spark: SparkSession, folder: str) -> DataFrame:
+    """Stores every line or ring as a way of its own, with its links, and returns which way each link went to."""
+    rows = tables.read_table(spark, folder, "ways")
+    annotated = ways.annotate_ways(rows, CONFIG)
+    version = TableStore(spark, run_folder(spark, "parts")).begin()
+    link_rows = version.write("cells", links.link_rows(rows, CONFIG, annotated).select(*links.LINK_COLUMNS, "part"))
+    numbered = version.write("parts", parts.numbered_parts(link_rows, rows))
+    split = version.write("links", parts.split_links(link_rows, numbered))
+    version.write("ways", parts.split_ways(ways.kept_ways(annotated).select("way_id", "way_uuid", "tags"), numbered))
+    version.publish({"step": "split parts"})
+    return split.select(
+        F.col("old_way_id").alias("way_id"),
+        F.col("old_position").alias("position"),
+        "node_id",
+        "part",
+        F.col("position").alias("part_position"),
+        F.col("way_id").alias("new_way_id"),
+    )
+
+
+def service_areas(spark: SparkSession, folder: str) -> DataFrame:
+    """For every node the nearest bus stop along the ways and how far away it is."""
+    store = TableStore(spark, run_folder(spark, "service-areas"))
+    write_topology(build_topology(tables.read_table(spark, folder, "ways"), tables.read_table(spark, folder, "points"), CONFIG), store)
+    node_df = store.read("nodes")
+    stops = node_df.filter(F.col("tags")["highway"] == "bus_stop")
+    nearest = reach.nearest_along_ways(store.read("links"), node_df, stops)
+    return nearest.select("node_id", F.col("place_id").alias("stop_node_id"), "distance_m")
