@@ -46,6 +46,7 @@ def test_new_ids_go_below_the_lowest_where_none_are_left_above(spark):
     ways = spark.createDataFrame([(5,), (2**63 - 2,), (-7,)], "way_id long")
     got = {r.part: r.new_way_id for r in parts.numbered_parts(links, ways).collect()}
     assert got == {1: 5, 2: 2**63 - 1, 3: -8, 4: -9}
+    assert parts.numbered_parts(links.limit(0), ways.limit(0)).isEmpty()
 
 
 def metres(a, b):
