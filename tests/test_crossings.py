@@ -75,8 +75,17 @@ def plain_with_one(rows):
     return sorted((-1, w, 1, 1) for w, (c, d) in ways.items() if side(a, b, c) * side(a, b, d) < 0 and side(c, d, a) * side(c, d, b) < 0)
 
 
-def join_rows(plan):
-    """Rows that each join of an executed plan has made."""
+def test_segments_are_shuffled_once_however_often_cells_are_split(spark):
+    """1,000 level lines side by side, which run through many small cells."""
+    rows = [(i, k, 1, 8000 * k + 50, i + 50) for i in range(1000) for k in (0, 1)]
+    table = spark.createDataFrame(rows, "way_id long, position int, layer int, x long, y long")
+    found = unconnected_crossings(table, crowded_cell=10)
+    assert found.collect() == []
+    assert sum(join_rows(found._jdf.queryExecution().executedPlan(), "ShuffleExchange", "shuffleRecordsWritten")) < 5000
+
+
+def join_rows(plan, kind="Join", metric="numOutputRows"):
+    """Rows that each join (or other kind of node) of an executed plan has made."""
     out, todo = [0], [plan]
     while todo:
         node = todo.pop()
@@ -86,8 +95,8 @@ def join_rows(plan):
         elif name.endswith("QueryStageExec"):
             todo.append(node.plan())
         metrics = node.metrics()
-        if "Join" in name and metrics.contains("numOutputRows"):
-            out.append(metrics.apply("numOutputRows").value())
+        if kind in name and metrics.contains(metric):
+            out.append(metrics.apply(metric).value())
         children = node.children()
         todo += [children.apply(i) for i in range(children.size())]
     return out
