@@ -76,12 +76,12 @@ def plain_with_one(rows):
 
 
 def test_segments_are_shuffled_once_however_often_cells_are_split(spark):
-    """1,000 level lines side by side, which run through many small cells."""
-    rows = [(i, k, 1, 8000 * k + 50, i + 50) for i in range(1000) for k in (0, 1)]
+    """200 level lines side by side, which run through many small cells, and one across them."""
+    rows = [(i, k, 1, 1000 * k, 2 * i) for i in range(200) for k in (0, 1)] + [(200, k, 1, 500, 500 * k - 5) for k in (0, 1)]
     table = spark.createDataFrame(rows, "way_id long, position int, layer int, x long, y long")
-    found = unconnected_crossings(table, crowded_cell=10)
-    assert found.collect() == []
-    assert sum(join_rows(found._jdf.queryExecution().executedPlan(), "ShuffleExchange", "shuffleRecordsWritten")) < 5000
+    found = unconnected_crossings(table, crowded_cell=10, crowded_vertex=500)
+    assert len(found.collect()) == 200
+    assert sum(join_rows(found._jdf.queryExecution().executedPlan(), "ShuffleExchange", "shuffleRecordsWritten")) < 2000
 
 
 def join_rows(plan, kind="Join", metric="numOutputRows"):
