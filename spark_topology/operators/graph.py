@@ -4,10 +4,10 @@ The graph has one vertex per node and an undirected edge between the nodes
 of every two consecutive links of a way (self-loops ignored).
 
 * Components: large-star / small-star rounds (Kiveris et al., "Connected
-  Components in MapReduce and Beyond", 2014), started from each way's
-  star (all its nodes joined to its smallest node, which connects exactly
-  what its consecutive links connect).  Rounds are logarithmic in practice,
-  whatever the length of the lines.
+  Components in MapReduce and Beyond", 2014), over the smallest nodes of the
+  ways alone: consecutive links connect all nodes of a way, so a way stands
+  for them, and ways with a common node are joined.  Rounds are logarithmic
+  in practice, whatever the length of the lines.
 * Hop distances: the graph is contracted to *key* nodes (way ends, nodes
   of several ways or several links, the source); chains between them
   become weighted edges, shortest distances are relaxed over that small
@@ -25,6 +25,9 @@ from pyspark.sql.window import Window
 
 from ..session import checkpoint_root
 
+#: Edges to a node with more of them than this are spread over all tasks.
+CROWDED = 100_000
+
 
 def _fix(df: DataFrame) -> DataFrame:
     """Materialises ``df`` in the checkpoint folder and cuts its lineage.
@@ -39,29 +42,17 @@ def _fix(df: DataFrame) -> DataFrame:
     return fixed
 
 
-def _star_edges(links: DataFrame) -> DataFrame:
-    """``(src, dst)`` with ``src > dst``: every node of a way to the way's smallest node."""
-    low = links.groupBy("way_id").agg(F.min("node_id").alias("dst"))
-    return (
-        links.select("way_id", F.col("node_id").alias("src"))
-        .join(low, "way_id")
-        .filter(F.col("src") != F.col("dst"))
-        .select("src", "dst")
-        .distinct()
-    )
-
+def _large_star(edges: DataFrame, crowded: int) -> DataFrame:
+    """Every ``src`` hangs on the smallest neighbour of its ``dst``, or on ``dst`` if that is smaller.
 
-def _large_star(edges: DataFrame) -> DataFrame:
-    both = edges.select(F.col("src").alias("u"), F.col("dst").alias("v")).unionByName(
-        edges.select(F.col("dst").alias("u"), F.col("src").alias("v"))
-    )
-    low = both.groupBy("u").agg(F.min("v").alias("mv")).select("u", F.least("u", "mv").alias("m"))
-    return (
-        both.filter(F.col("v") > F.col("u"))
-        .join(low, "u")
-        .select(F.col("v").alias("src"), F.col("m").alias("dst"))
-        .distinct()
-    )
+    In the end most nodes of a network hang on one.  Such nodes are few, so
+    they are looked up in place instead of gathering their edges in one task.
+    """
+    low = edges.groupBy(F.col("src").alias("dst")).agg(F.min("dst").alias("m"))
+    hubs = edges.groupBy("dst").agg(F.count(F.lit(1)).alias("n")).filter(F.col("n") > crowded).select("dst")
+    hubs = F.broadcast(_fix(hubs.join(low, "dst", "left")))
+    moved = edges.join(hubs.select("dst"), "dst", "left_anti").join(low, "dst", "left").unionByName(edges.join(hubs, "dst"))
+    return moved.select("src", F.coalesce("m", "dst").alias("dst")).distinct()
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
@@ -72,7 +63,7 @@ def _small_star(edges: DataFrame) -> DataFrame:
     return moved.unionByName(kept).distinct()
 
 
-def smallest_reachable(edges: DataFrame) -> DataFrame:
+def smallest_reachable(edges: DataFrame, crowded: int = CROWDED) -> DataFrame:
     """``(src, dst)``: every node on an edge but each component's smallest, with that smallest node.
 
     ``edges`` holds undirected edges ``(src, dst)`` with ``src > dst``.  Rounds
@@ -86,16 +77,19 @@ def smallest_reachable(edges: DataFrame) -> DataFrame:
         torn = edges.groupBy("src").agg(F.min("dst").alias("dst"), F.max("dst").alias("top")).filter("dst < top").limit(1)
         if chained.select("src").unionByName(torn.select("src")).isEmpty():
             return edges
-        edges = _fix(_small_star(_large_star(edges)))
+        edges = _fix(_small_star(_large_star(edges, crowded)))
 
 
 def connected_components(links: DataFrame) -> DataFrame:
     """``(node_id, component_id)``: the smallest node id of each node's component."""
-    stars = smallest_reachable(_star_edges(links))
-    node_ids = links.select("node_id").distinct()
-    labels = stars.select(F.col("src").alias("node_id"), F.col("dst").alias("component_id"))
-    return node_ids.join(labels, "node_id", "left").select(
-        "node_id", F.coalesce("component_id", "node_id").alias("component_id")
+    of_way = F.min("node_id").over(Window.partitionBy("way_id"))
+    lows = _fix(links.select("node_id", of_way.alias("low")).distinct())
+    per_node = lows.groupBy("node_id").agg(F.min("low").alias("dst"), F.max("low").alias("top"))
+    joined = lows.join(per_node.filter("dst < top"), "node_id").select(F.col("low").alias("src"), "dst")
+    stars = smallest_reachable(joined.filter("src > dst").distinct())
+    labels = stars.select("src", F.col("dst").alias("component_id"))
+    return per_node.join(labels, F.col("dst") == F.col("src"), "left").select(
+        "node_id", F.coalesce("component_id", "dst").alias("component_id")
     )
 
 
