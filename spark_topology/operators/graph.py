@@ -96,7 +96,8 @@ def connected_components(links: DataFrame) -> DataFrame:
 def component_sizes(links: DataFrame, components: DataFrame) -> DataFrame:
     """Per component: nodes and distinct ways with a link to one of its nodes."""
     n_nodes = components.groupBy("component_id").agg(F.count(F.lit(1)).alias("n_nodes"))
-    per_way = links.select("way_id", "node_id").join(components, "node_id").select("component_id", "way_id").distinct()
+    # All nodes of a way are in one component.
+    per_way = links.groupBy("way_id").agg(F.min("node_id").alias("node_id")).join(components, "node_id")
     n_ways = per_way.groupBy("component_id").agg(F.count(F.lit(1)).alias("n_ways"))
     return n_nodes.join(n_ways, "component_id", "left").select(
         "component_id", "n_nodes", F.coalesce("n_ways", F.lit(0)).alias("n_ways")
