@@ -1,6 +1,6 @@
 """Conflicting way ids: exact copies are one row, any difference is a conflict."""
 
-from spark_topology.operators.ways import conflicting_way_ids
+from spark_topology.operators.ways import annotate_ways, conflicting_way_ids
 from spark_topology.sources.tables import WAYS_SCHEMA
 
 
@@ -15,3 +15,12 @@ def test_conflicts_are_exact(spark):
     ]
     df = spark.createDataFrame(rows, WAYS_SCHEMA)
     assert sorted(r["way_id"] for r in conflicting_way_ids(df).collect()) == [2, 3, 5]
+    annotated = annotate_ways(df)
+    assert sorted((r["way_id"], r["conflict"]) for r in annotated.select("way_id", "conflict").collect()) == [
+        (1, False), (2, True), (2, True), (3, True), (3, True), (4, False), (5, True), (5, True)
+    ]
+
+
+def test_way_rows_are_shuffled_once(spark):
+    plan = annotate_ways(spark.createDataFrame([(1, "a", b"", "{}")], WAYS_SCHEMA))._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 1
