@@ -19,7 +19,10 @@ executor recomputes one round, not the whole history.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
@@ -28,18 +31,65 @@ from ..session import checkpoint_root
 #: Edges to a node with more of them than this are spread over all tasks.
 CROWDED = 100_000
 
+EDGES_PER_TASK = 1_000_000
+
 
 def _fix(df: DataFrame) -> DataFrame:
-    """Materialises ``df`` in the checkpoint folder and cuts its lineage.
+    """Materialises ``df`` in the checkpoint folder and cuts its lineage."""
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
+@contextmanager
+def _planned_once(spark: SparkSession) -> Iterator[None]:
+    """Checkpoints made inside keep how their rows are dealt out, which adaptive plans forget."""
+    name = "spark.sql.adaptive.enabled"
+    before = spark.conf.get(name)
+    spark.conf.set(name, "false")
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
+
+
+def shortest_distances(edges: DataFrame, starts: DataFrame) -> DataFrame:
+    """``node_id, distance, start``: how far every node is from the nearest of ``starts`` (``node_id``), and which that is.
 
-    The input is cached first, so writing the checkpoint does not compute it
-    a second time.
+    ``edges`` holds ``a, b, length`` in both directions.  Edges and distances
+    stay dealt out by node, so a round only moves the distances of nodes that
+    came nearer in the round before.  Nodes out of reach give no row.
     """
-    checkpoint_root(df.sparkSession)
-    cached = df.persist()
-    fixed = cached.checkpoint(eager=True)
-    cached.unpersist()
-    return fixed
+    spark = edges.sparkSession
+    edges = _fix(edges.filter("a <> b"))
+    parts = max(spark.sparkContext.defaultParallelism, edges.count() // EDGES_PER_TASK)
+    zero = F.lit(0).cast(edges.schema["length"].dataType)
+    nodes = edges.select(F.col("a").alias("node_id"), F.lit(None).cast("bigint").alias("start")).unionByName(
+        starts.select("node_id", F.col("node_id").alias("start"))
+    )
+    with _planned_once(spark):
+        edges = _fix(edges.repartition(parts, "a").groupBy("a", "b").agg(F.min("length").alias("length")).sortWithinPartitions("a"))
+        best = nodes.repartition(parts, "node_id").groupBy("node_id").agg(F.max("start").alias("start"))
+        moved = F.col("start").isNotNull()
+        best = _fix(best.select("node_id", F.when(moved, zero).alias("distance"), "start", moved.alias("moved")).sortWithinPartitions("node_id"))
+        while not best.filter("moved").isEmpty():
+            reached = (
+                best.filter("moved")
+                .join(edges, F.col("node_id") == F.col("a"))
+                .select(F.col("b").alias("node_id"), F.struct((F.col("distance") + F.col("length")).alias("distance"), "start").alias("way"))
+                .repartition(parts, "node_id")
+                .groupBy("node_id")
+                .agg(F.min("way").alias("way"))
+            )
+            nearer = F.col("way").isNotNull() & (F.col("distance").isNull() | (F.col("way.distance") < F.col("distance")))
+            best = _fix(
+                best.drop("moved").join(reached, "node_id", "left").select(
+                    "node_id",
+                    F.when(nearer, F.col("way.distance")).otherwise(F.col("distance")).alias("distance"),
+                    F.when(nearer, F.col("way.start")).otherwise(F.col("start")).alias("start"),
+                    nearer.alias("moved"),
+                )
+            )
+    return best.filter("start is not null").drop("moved")
 
 
 def _large_star(edges: DataFrame, crowded: int) -> DataFrame:
@@ -133,26 +183,8 @@ def hop_distances(links: DataFrame, source: int) -> DataFrame:
         F.col("node_id").alias("a"), F.col("next_node").alias("b"), (F.col("next_r") - F.col("r")).alias("w")
     )
     both = chains.unionByName(chains.select(F.col("b").alias("a"), F.col("a").alias("b"), "w"))
-    graph = _fix(both.groupBy("a", "b").agg(F.min("w").alias("w")))
-
-    dist = _fix(spark.createDataFrame([(source, 0)], "node_id bigint, hops bigint"))
-    frontier = dist
-    while True:
-        reached = (
-            frontier.join(graph, frontier.node_id == graph.a)
-            .select(F.col("b").alias("node_id"), (F.col("hops") + F.col("w")).alias("hops"))
-            .groupBy("node_id")
-            .agg(F.min("hops").alias("hops"))
-        )
-        improved = _fix(
-            reached.join(dist.withColumnRenamed("hops", "old"), "node_id", "left")
-            .filter(F.col("old").isNull() | (F.col("hops") < F.col("old")))
-            .select("node_id", "hops")
-        )
-        if improved.isEmpty():
-            break
-        dist = _fix(dist.unionByName(improved).groupBy("node_id").agg(F.min("hops").alias("hops")))
-        frontier = improved
+    found = shortest_distances(both.withColumnRenamed("w", "length"), spark.createDataFrame([(source,)], "node_id bigint"))
+    dist = found.select("node_id", F.col("distance").alias("hops"))
 
     # Chain interiors: the nearer of the two key occurrences around them.
     marked = seq.withColumn("key_r", F.when(F.col("is_key"), F.col("r")))
