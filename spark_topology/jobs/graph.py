@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from ..functions import ids
 from ..operators import cuts, graph, links, nodes, parts, reach, routing, ways
 from ..operators.ranks import with_global_rank
-from ..plans.topology import build_topology, write_topology
+from ..plans.topology import write_topology
 from ..session import run_folder
 from ..sources import tables
 from ..sources.store import TableStore
@@ -94,7 +94,7 @@ def split_multipart_ways(spark: SparkSession, folder: str) -> DataFrame:
 def service_areas(spark: SparkSession, folder: str) -> DataFrame:
     """For every node the nearest bus stop along the ways and how far away it is."""
     store = TableStore(spark, run_folder(spark, "service-areas"))
-    write_topology(build_topology(tables.read_table(spark, folder, "ways"), tables.read_table(spark, folder, "points"), CONFIG), store)
+    write_topology(tables.read_table(spark, folder, "ways"), tables.read_table(spark, folder, "points"), store, CONFIG)
     node_df = store.read("nodes")
     stops = node_df.filter(F.col("tags")["highway"] == "bus_stop")
     nearest = reach.nearest_along_ways(store.read("links"), node_df, stops)

@@ -1,6 +1,31 @@
 """Work that must not be repeated as tables grow: reading and decoding ways, and moving distances that stand."""
 
 from spark_topology.operators import graph
+from spark_topology.plans import topology
+from spark_topology.sources import tables
+from spark_topology.sources.store import TableStore
+
+
+def _counted(spark, ways):
+    """The same rows, and a counter of how often they are read."""
+    read = spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    return ways.mapInArrow(count, ways.schema), read
+
+
+def test_named_tables_read_each_way_once(spark, small, tmp_path):
+    ways, read = _counted(spark, tables.read_table(spark, small, "ways"))
+    ways.createOrReplaceTempView("counted_ways")
+    tables.read_table(spark, small, "points").createOrReplaceTempView("counted_points")
+    names = {"source_ways": "counted_ways", "source_points": "counted_points"}
+    names |= {name: f"counted_{name}_out" for name in ("nodes", "ways", "links")}
+    topology.build_from_names(spark, names, TableStore(spark, str(tmp_path)))
+    assert read.value == tables.read_table(spark, small, "ways").count()
 
 
 def test_shortest_distances(spark):
