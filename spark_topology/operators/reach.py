@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from .graph import _fix
+from .graph import _fix, shortest_distances
 from .routing import great_circle_m
 
 
@@ -54,20 +54,8 @@ def nearest_along_ways(links: DataFrame, nodes: DataFrame, places: DataFrame) ->
     rows = _fix(_measured(links, nodes, places))
     back = F.col("at") - F.col("before.at")
     legs = rows.filter("key and before is not null").select(F.col("before.node_id").alias("a"), F.col("node_id").alias("b"), back.alias("length"))
-    both = legs.unionByName(legs.select(F.col("b").alias("a"), F.col("a").alias("b"), "length")).filter("a <> b")
-    edges = _fix(both.groupBy("a", "b").agg(F.min("length").alias("length")))
-
-    # Of equal distances the one known before wins, so only nodes that came nearer count as moved.
-    best = _fix(places.select("node_id", F.lit(0.0).alias("distance_m"), F.lit(1).alias("moved"), F.col("node_id").alias("place_id")).distinct())
-    while not best.filter("moved = 1").isEmpty():
-        reached = (
-            best.filter("moved = 1")
-            .join(edges, F.col("node_id") == F.col("a"))
-            .select(F.col("b").alias("node_id"), (F.col("distance_m") + F.col("length")).alias("distance_m"), F.lit(1).alias("moved"), "place_id")
-        )
-        either = best.withColumn("moved", F.lit(0)).unionByName(reached)
-        nearest = either.groupBy("node_id").agg(F.min(F.struct("distance_m", "moved", "place_id")).alias("n"))
-        best = _fix(nearest.select("node_id", "n.*"))
+    both = legs.unionByName(legs.select(F.col("b").alias("a"), F.col("a").alias("b"), "length"))
+    best = shortest_distances(both, places).select("node_id", F.col("start").alias("place_id"), F.col("distance").alias("distance_m"))
 
     inner = rows.filter("not key")
     from_key = inner.select("node_id", F.col("before.node_id").alias("from"), back.alias("leg")).unionByName(
