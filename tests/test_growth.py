@@ -1,5 +1,6 @@
 """Work that must not be repeated as tables grow: reading and decoding ways, and moving distances that stand."""
 
+from spark_topology.jobs import network
 from spark_topology.operators import graph
 from spark_topology.plans import topology
 from spark_topology.sources import tables
@@ -28,6 +29,12 @@ def test_named_tables_read_each_way_once(spark, small, tmp_path):
     assert read.value == tables.read_table(spark, small, "ways").count()
 
 
+def test_class_features_are_stored(spark, small):
+    """Training passes over the features many times, so no pass may decode ways again."""
+    for table in network._class_inputs(spark, small):
+        assert len(table.inputFiles()) > 0 and "class_ways" not in "".join(table.inputFiles())
+
+
 def test_shortest_distances(spark):
     rows = [(k, k + 1, 1) for k in range(6)] + [(0, 5, 9), (0, 4, 2), (20, 21, 1)]
     edges = spark.createDataFrame(rows + [(b, a, n) for a, b, n in rows], "a long, b long, length int")
