@@ -75,7 +75,8 @@ def snapshot_rows(base_ways: DataFrame, winners: DataFrame) -> DataFrame:
     Columns: ``way_id, from_change, version, way_uuid, geom, vertices, tags``;
     ``geom`` (WKB) is set on base rows, ``vertices`` on changed ones.
     """
-    base = ways.distinct_rows(base_ways).join(winners.select("way_id"), "way_id", "left_anti")
+    # Copies are removed last, where the join has brought them together.
+    base = ways.distinct_rows(base_ways.join(winners.select("way_id"), "way_id", "left_anti"))
     base = base.select(
         "way_id",
         F.lit(False).alias("from_change"),
@@ -142,26 +143,17 @@ def snapshot_links(snapshot: DataFrame, config: TopologyConfig = TopologyConfig(
 
 
 def refresh_nodes(
-    old_links: DataFrame,
-    new_links: DataFrame,
     old_nodes: DataFrame,
-    changed_way_ids: DataFrame,
+    all_links: DataFrame,
+    touched: DataFrame,
     points_df: DataFrame | None,
     config: TopologyConfig = TopologyConfig(),
-) -> tuple[DataFrame, DataFrame]:
-    """Replaces the links of changed ways and recomputes only the nodes they touch.
+) -> DataFrame:
+    """The nodes of ``all_links``, of which only the ``touched`` ones (``node_id``) are recomputed.
 
-    Returns ``(links, nodes)``.  Nodes untouched by the change keep their
-    stored row; touched ones are rebuilt from all their current links, with
-    point tags, and vanish when no link is left.
+    The others keep their stored row; touched ones are rebuilt from all their
+    current links, with point tags, and vanish when no link is left.
     """
-    changed = changed_way_ids.select("way_id").distinct()
-    fresh = new_links.join(changed, "way_id", "left_semi")
-    kept_links = old_links.join(changed, "way_id", "left_anti")
-    all_links = kept_links.unionByName(fresh.select(*kept_links.columns))
-    touched = (
-        old_links.join(changed, "way_id", "left_semi").select("node_id").unionByName(fresh.select("node_id")).distinct()
-    )
     rebuilt = nodes.build_nodes(all_links.join(touched, "node_id", "left_semi")).drop("n_ways")
     if points_df is not None:
         winners = nodes.winning_points(points.keyed_points(points_df, config)).join(touched, "node_id", "left_semi")
@@ -169,4 +161,4 @@ def refresh_nodes(
     else:
         rebuilt = rebuilt.withColumn("tags", F.lit(None).cast("map<string,string>"))
     untouched = old_nodes.join(touched, "node_id", "left_anti")
-    return all_links, untouched.unionByName(rebuilt.select(*untouched.columns))
+    return untouched.unionByName(rebuilt.select(*untouched.columns))

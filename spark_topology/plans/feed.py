@@ -12,10 +12,10 @@ from pyspark.sql import functions as F
 
 from ..config import ExportOptions, TopologyConfig
 from ..operators import changes as ch
-from ..operators import export, ways
+from ..operators import export, links, ways
 from ..operators.export import Topology
 from ..sources.store import TableStore, Version
-from .topology import build_topology
+from .topology import tagged_nodes
 
 WINNER_COLUMNS = ["way_id"] + ch.CHANGE_FIELDS
 
@@ -58,15 +58,11 @@ def _build_once(store: TableStore, base_ways: DataFrame, points_df: DataFrame |
     """Stores the network of ``base_ways`` unless the store holds one."""
     if store.has("links"):
         return
-    build = build_topology(base_ways, points_df, config)
-    store.commit(
-        {
-            "base_ways": base_ways.select("way_id", "way_uuid", "geom", "tags"),
-            "links": build.topology.way_nodes,
-            "nodes": build.topology.nodes,
-        },
-        meta={"step": "full build"},
-    )
+    version = store.begin()
+    version.write("base_ways", base_ways.select("way_id", "way_uuid", "geom", "tags"))
+    stored_links = version.write("links", links.build_way_nodes(base_ways, config))
+    version.write("nodes", tagged_nodes(stored_links, points_df, config))
+    version.publish({"step": "full build"})
 
 
 def refresh_topology(
@@ -86,12 +82,12 @@ def refresh_topology(
     """
     _build_once(store, base_ways, points_df, config)
     version, snapshot, changed = _merged(store, base_ways, feed)
-    new_links = ch.snapshot_links(snapshot.join(changed, "way_id", "left_semi"), config)
-    all_links, all_nodes = ch.refresh_nodes(
-        store.read("links"), new_links, store.read("nodes"), changed, points_df, config
-    )
-    version.write("links", all_links)
-    version.write("nodes", all_nodes)
+    old_links = store.read("links")
+    replaced = version.write("replaced_links", old_links.select("way_id", "position", "node_id").join(changed, "way_id", "left_semi"))
+    fresh = version.write("fresh_links", ch.snapshot_links(snapshot.join(changed, "way_id", "left_semi"), config))
+    touched = version.write("touched_nodes", replaced.select("node_id").unionByName(fresh.select("node_id")).distinct())
+    all_links = version.write("links", old_links.join(changed, "way_id", "left_anti").unionByName(fresh))
+    version.write("nodes", ch.refresh_nodes(store.read("nodes"), all_links, touched, points_df, config))
     return version.publish({"step": "refresh", **(meta or {})})
 
 

@@ -2,7 +2,7 @@
 
 from spark_topology.jobs import network
 from spark_topology.operators import graph
-from spark_topology.plans import topology
+from spark_topology.plans import feed, topology
 from spark_topology.sources import tables
 from spark_topology.sources.store import TableStore
 
@@ -29,6 +29,14 @@ def test_named_tables_read_each_way_once(spark, small, tmp_path):
     assert read.value == tables.read_table(spark, small, "ways").count()
 
 
+def test_first_network_of_a_feed_reads_each_way_twice(spark, small, tmp_path):
+    """Once to keep the rows themselves, once for the links."""
+    ways, read = _counted(spark, tables.read_table(spark, small, "ways"))
+    changes, points = (tables.read_table(spark, small, name) for name in ("way_changes", "points"))
+    feed.refresh_topology(spark, TableStore(spark, str(tmp_path)), ways, changes, points)
+    assert read.value == 2 * tables.read_table(spark, small, "ways").count()
+
+
 def test_class_features_are_stored(spark, small):
     """Training passes over the features many times, so no pass may decode ways again."""
     for table in network._class_inputs(spark, small):
