@@ -115,11 +115,13 @@ def refresh_with_changes(
     old = network()
     refresh_topology(spark, store, base_ways, feed, points_df, config)
     new, changed = network(), store.read("changed_ways")
-    old_links, new_links = (n.way_nodes.join(changed, "way_id", "left_semi") for n in (old, new))
-    touched = old_links.select("node_id").unionByName(new_links.select("node_id")).distinct()
+    # The touched parts are stored, as rendering reads them several times.
+    parts = store.begin()
+    touched = store.read("touched_nodes")
 
-    def part(whole: Topology, links: DataFrame) -> DataFrame:
-        nodes, rows = whole.nodes.join(touched, "node_id", "left_semi"), whole.ways.join(changed, "way_id", "left_semi")
-        return export.rendered_elements(Topology(nodes, rows, links), options)
+    def part(name: str, whole: Topology, part_links: DataFrame) -> DataFrame:
+        nodes = parts.write(f"{name}_nodes", whole.nodes.join(touched, "node_id", "left_semi"))
+        rows = parts.write(f"{name}_ways", whole.ways.join(changed, "way_id", "left_semi"))
+        return export.rendered_elements(Topology(nodes, rows, part_links), options)
 
-    return export.element_changes(part(old, old_links), part(new, new_links))
+    return export.element_changes(part("old", old, store.read("replaced_links")), part("new", new, store.read("fresh_links")))
