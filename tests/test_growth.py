@@ -1,9 +1,12 @@
 """Work that must not be repeated as tables grow: reading and decoding ways, and moving distances that stand."""
 
+from pyspark.sql import functions as F
+
 from spark_topology.jobs import network
 from spark_topology.operators import graph
+from spark_topology.operators.export import Topology, renderable_nodes
 from spark_topology.plans import feed, topology
-from spark_topology.sources import tables
+from spark_topology.sources import osm_xml, tables
 from spark_topology.sources.store import TableStore
 
 
@@ -50,3 +53,23 @@ def test_shortest_distances(spark):
     found = graph.shortest_distances(edges, spark.createDataFrame([(0,), (50,)], "node_id long"))
     assert sorted(map(tuple, found.collect())) == [(0, 0, 0), (1, 1, 0), (2, 2, 0), (3, 3, 0), (4, 2, 0), (5, 3, 0), (6, 4, 0), (50, 0, 50)]
     assert spark.conf.get("spark.sql.adaptive.enabled") == adaptive
+
+
+def test_renderable_nodes_are_shuffled_once(spark):
+    nodes = spark.createDataFrame(
+        [(1, 1.0, 2.0, None), (2, 1.0, 2.0, "{}"), (2, 1.0, 2.0, "{}"), (3, None, 2.0, None), (None, 1.0, 1.0, None)],
+        "node_id long, lon double, lat double, tags string",
+    )
+    kept = renderable_nodes(Topology(nodes, nodes, nodes))
+    assert [tuple(r) for r in kept.collect()] == [(1, 1.0, 2.0, None)]
+    assert kept._jdf.queryExecution().sparkPlan().toString().count("Join") == 0
+
+
+def test_parts_of_one_document_are_compressed(spark, tmp_path, monkeypatch):
+    seen = []
+    joined = osm_xml._concat_parts
+    monkeypatch.setattr(osm_xml, "_concat_parts", lambda s, folder, target: (seen.extend(spark.read.text(folder).inputFiles()), joined(s, folder, target)))
+    rows = spark.range(200).select(F.lit(1).alias("section"), "id", F.format_string("<a>é%d</a>", "id").alias("xml"))
+    path = osm_xml.write_osm_xml(rows, str(tmp_path / "doc.xml"))
+    assert seen and all(name.endswith(".gz") for name in seen)
+    assert open(path, encoding="utf-8").read() == "".join(f"<a>é{k}</a>\n" for k in range(200))
