@@ -35,9 +35,16 @@ EDGES_PER_TASK = 1_000_000
 
 
 def _fix(df: DataFrame) -> DataFrame:
-    """Materialises ``df`` in the checkpoint folder and cuts its lineage."""
+    """Materialises ``df`` in the checkpoint folder and cuts its lineage.
+
+    The input is cached first, so writing the checkpoint does not compute it
+    a second time.
+    """
     checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    cached = df.persist()
+    fixed = cached.checkpoint(eager=True)
+    cached.unpersist()
+    return fixed
 
 
 @contextmanager
@@ -67,10 +74,10 @@ def shortest_distances(edges: DataFrame, starts: DataFrame) -> DataFrame:
         starts.select("node_id", F.col("node_id").alias("start"))
     )
     with _planned_once(spark):
-        edges = _fix(edges.repartition(parts, "a").groupBy("a", "b").agg(F.min("length").alias("length")).sortWithinPartitions("a"))
+        edges = edges.repartition(parts, "a").groupBy("a", "b").agg(F.min("length").alias("length")).sortWithinPartitions("a").checkpoint()
         best = nodes.repartition(parts, "node_id").groupBy("node_id").agg(F.max("start").alias("start"))
         moved = F.col("start").isNotNull()
-        best = _fix(best.select("node_id", F.when(moved, zero).alias("distance"), "start", moved.alias("moved")).sortWithinPartitions("node_id"))
+        best = best.select("node_id", F.when(moved, zero).alias("distance"), "start", moved.alias("moved")).sortWithinPartitions("node_id").checkpoint()
         while not best.filter("moved").isEmpty():
             reached = (
                 best.filter("moved")
@@ -81,14 +88,12 @@ def shortest_distances(edges: DataFrame, starts: DataFrame) -> DataFrame:
                 .agg(F.min("way").alias("way"))
             )
             nearer = F.col("way").isNotNull() & (F.col("distance").isNull() | (F.col("way.distance") < F.col("distance")))
-            best = _fix(
-                best.drop("moved").join(reached, "node_id", "left").select(
-                    "node_id",
-                    F.when(nearer, F.col("way.distance")).otherwise(F.col("distance")).alias("distance"),
-                    F.when(nearer, F.col("way.start")).otherwise(F.col("start")).alias("start"),
-                    nearer.alias("moved"),
-                )
-            )
+            best = best.drop("moved").join(reached, "node_id", "left").select(
+                "node_id",
+                F.when(nearer, F.col("way.distance")).otherwise(F.col("distance")).alias("distance"),
+                F.when(nearer, F.col("way.start")).otherwise(F.col("start")).alias("start"),
+                nearer.alias("moved"),
+            ).checkpoint()
     return best.filter("start is not null").drop("moved")
 
 
