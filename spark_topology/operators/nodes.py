@@ -13,14 +13,16 @@ from pyspark.sql import functions as F
 from ..functions import tags as tagfn
 
 
-def build_nodes(links: DataFrame) -> DataFrame:
+def build_nodes(links: DataFrame, *more: Column) -> DataFrame:
     """One node per distinct ``node_id``: coordinates of the link with the lowest
-    ``(way_id, position, lon, lat)`` and ``n_ways``, the distinct ways linked to it."""
+    ``(way_id, position, lon, lat)``, ``n_ways``, the distinct ways linked to it,
+    and any ``more`` aggregates of its links."""
     first = F.min(F.struct("way_id", "position", "lon", "lat"))
     return links.groupBy("node_id").agg(
         first["lon"].alias("lon"),
         first["lat"].alias("lat"),
         F.countDistinct("way_id").alias("n_ways"),
+        *more,
     )
 
 

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from spark_topology.jobs import network
 from spark_topology.operators import graph
 from spark_topology.operators.export import Topology, renderable_nodes
+from spark_topology.operators.nearest import nearest_nodes
 from spark_topology.plans import feed, topology
 from spark_topology.sources import osm_xml, tables
 from spark_topology.sources.store import TableStore
@@ -73,3 +74,11 @@ def test_parts_of_one_document_are_compressed(spark, tmp_path, monkeypatch):
     path = osm_xml.write_osm_xml(rows, str(tmp_path / "doc.xml"))
     assert seen and all(name.endswith(".gz") for name in seen)
     assert open(path, encoding="utf-8").read() == "".join(f"<a>é{k}</a>\n" for k in range(200))
+
+
+def test_distances_to_nodes_are_worked_out_once(spark):
+    """Points meet nodes in one join; the nearest is picked from its rows, not joined to them again."""
+    places = spark.createDataFrame([(1, 1.0, 2.0), (2, 1.0, 3.0)], "node_id long, lon double, lat double")
+    found = nearest_nodes(places.withColumnRenamed("node_id", "point_id"), places)
+    assert sorted(map(tuple, found.collect())) == [(1, 1, 0.0), (2, 2, 0.0)]
+    assert found._jdf.queryExecution().sparkPlan().toString().count("Join") == 1
