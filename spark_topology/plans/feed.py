@@ -42,15 +42,15 @@ def _merged(store: TableStore, base_ways: DataFrame, feed: DataFrame) -> tuple[V
     candidates = new
     if store.has("winners"):
         candidates = store.read("winners").select(*WINNER_COLUMNS).unionByName(new)
-    winners = ch.winning_changes(candidates).select(*WINNER_COLUMNS)
+    version = store.begin()
+    # Stored first: the size of stored rows is known, so few changes go to the ways and not all ways to them.
+    winners = version.write("winners", ch.winning_changes(candidates).select(*WINNER_COLUMNS))
     applied = new.select("change_id")
     if store.has("applied"):
         applied = store.read("applied").unionByName(applied)
     snapshot = ch.snapshot_rows(store.read("base_ways"), winners)
     changed = new.select("way_id").distinct()
-    version = store.begin()
-    for name, table in {"winners": winners, "applied": applied}.items():
-        version.write(name, table)
+    version.write("applied", applied)
     return version, version.write("snapshot", snapshot), version.write("changed_ways", changed)
 
 
@@ -82,11 +82,11 @@ def refresh_topology(
     """
     _build_once(store, base_ways, points_df, config)
     version, snapshot, changed = _merged(store, base_ways, feed)
-    old_links = store.read("links")
-    replaced = version.write("replaced_links", old_links.select("way_id", "position", "node_id").join(changed, "way_id", "left_semi"))
-    fresh = version.write("fresh_links", ch.snapshot_links(snapshot.join(changed, "way_id", "left_semi"), config))
+    # Every changed way has a winning change, so unchanged rows need not meet the changed ways.
+    fresh = version.write("fresh_links", ch.snapshot_links(snapshot.filter("from_change").join(changed, "way_id", "left_semi"), config))
+    marked = store.read("links").join(changed.withColumn("replaced", F.lit(True)), "way_id", "left")
+    replaced, all_links = version.write_split(("replaced_links", "links"), marked, "replaced", fresh)
     touched = version.write("touched_nodes", replaced.select("node_id").unionByName(fresh.select("node_id")).distinct())
-    all_links = version.write("links", old_links.join(changed, "way_id", "left_anti").unionByName(fresh))
     version.write("nodes", ch.refresh_nodes(store.read("nodes"), all_links, touched, points_df, config))
     return version.publish({"step": "refresh", **(meta or {})})
 

@@ -1,5 +1,7 @@
 """Work that must not be repeated as tables grow: reading and decoding ways, and moving distances that stand."""
 
+import os
+
 from pyspark.sql import functions as F
 
 from spark_topology.jobs import network
@@ -41,6 +43,22 @@ def test_first_network_of_a_feed_reads_each_way_twice(spark, small, tmp_path):
     assert read.value == 2 * tables.read_table(spark, small, "ways").count()
 
 
+def test_refresh_meets_stored_links_and_changed_ways_once(spark, small, tmp_path, monkeypatch):
+    """Links that stay and links that go are told apart in one pass; of the ways, only changed ones are decoded again."""
+    decoded = []
+    links_of = feed.ch.snapshot_links
+    monkeypatch.setattr(feed.ch, "snapshot_links", lambda rows, config: (decoded.append(rows), links_of(rows, config))[1])
+    ways, changes, points = (tables.read_table(spark, small, name) for name in ("ways", "way_changes", "points"))
+    store = TableStore(spark, str(tmp_path))
+    feed.refresh_topology(spark, store, ways, changes, points)
+    assert os.path.dirname(store.path("links")) == os.path.dirname(store.path("replaced_links")) != os.path.dirname(store.path("nodes"))
+    changed = store.read("changed_ways")
+    assert store.read("replaced_links").join(changed, "way_id", "left_anti").isEmpty()
+    kept = store.read("links").join(changed, "way_id", "left_semi")
+    assert kept.exceptAll(store.read("fresh_links")).isEmpty() and kept.count() == store.read("fresh_links").count()
+    assert "from_change" in decoded[0]._jdf.queryExecution().optimizedPlan().toString().split("Join")[1].split("Relation")[0]
+
+
 def test_class_features_are_stored(spark, small):
     """Training passes over the features many times, so no pass may decode ways again."""
     for table in network._class_inputs(spark, small):
