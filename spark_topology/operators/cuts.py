@@ -2,7 +2,9 @@
 
 A way is critical when the shared nodes it touches fall apart without it.  In
 the graph of ways and shared nodes, joined where a way has a link to a node,
-these are the ways that are cut vertices.  They are found with the method of
+these are the ways that are cut vertices.  Most ways touch two shared nodes:
+such a way is a plain edge between them, critical where it is a bridge, which
+leaves a much smaller graph.  Both are found with the method of
 Tarjan and Vishkin ("An efficient parallel biconnectivity algorithm", 1985),
 whose rounds grow with the logarithm of the network, not with its diameter:
 
@@ -11,7 +13,7 @@ whose rounds grow with the logarithm of the network, not with its diameter:
    doubling, so a subtree is one range of places.
 3. Edges of the forest that lie on a common cycle are linked, and the
    components of these links are the blocks of the graph.  A vertex in more
-   than one block is a cut vertex.
+   than one block is a cut vertex, and an edge that is a block is a bridge.
 
 Every round is checkpointed.
 """
@@ -51,6 +53,19 @@ def _incidence(links: DataFrame, crowded: int) -> DataFrame:
     return edges.unionByName(spread.select(hub.alias("a"), "b"))
 
 
+def _shortened(incidence: DataFrame) -> DataFrame:
+    """``(a, b, way_id)``: the same graph with each way of two nodes as an edge between them.
+
+    ``way_id`` names the way that alone joins the two, and is null on other edges.
+    """
+    ends = incidence.groupBy("a").agg(F.count(F.lit(1)).alias("n"), F.min("b").alias("low"), F.max("b").alias("high"))
+    short = (F.col("a.kind") == "way") & (F.col("n") == 2)
+    joined = ends.filter(short).groupBy("low", "high").agg(F.count(F.lit(1)).alias("n"), F.min("a.id").alias("way_id"))
+    joined = joined.select(F.col("low").alias("a"), F.col("high").alias("b"), F.when(F.col("n") == 1, F.col("way_id")).alias("way_id"))
+    rest = incidence.join(ends.filter(~short).select("a"), "a")
+    return joined.unionByName(rest.select("a", "b", F.lit(None).cast("long").alias("way_id")))
+
+
 def _jump(parents: DataFrame) -> DataFrame:
     """``(c, to)`` with ``to`` moved up to the root, which points to itself."""
     while True:
@@ -143,21 +158,21 @@ def _reach(vertices: DataFrame, across: DataFrame) -> DataFrame:
     return asked.join(by_block, ["tree", "level", "block"]).groupBy("v").agg(F.min("lowest").alias("lowest"), F.max("highest").alias("highest"))
 
 
-def cut_vertices(edges: DataFrame) -> DataFrame:
-    """``v`` of each cut vertex of an undirected graph ``(e, a, b)``: edges numbered from 0, none repeated, no loops."""
+def cuts(edges: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """``v`` of each cut vertex and ``e`` of each bridge of an undirected graph ``(e, a, b)``: edges numbered from 0, none repeated, no loops."""
     chosen, hooked = _spanning_forest(edges)
     chosen = _fix(chosen)
     if chosen.isEmpty():
-        return edges.select(F.col("a").alias("v")).limit(0)
+        return edges.select(F.col("a").alias("v")).limit(0), edges.select("e").limit(0)
     tour = _fix(_tour(edges.join(chosen, "e"), _fix(hooked)))
 
     # Counted from the end of the tour, a subtree holds the places from its way out, not included, to its way in.
     back = tour.select(F.col("arc").bitwiseXOR(F.lit(1)).alias("arc"), F.col("left").alias("out"))
-    inner = tour.join(back, "arc").filter("left > out").select(F.col("dst").alias("v"), F.col("src").alias("parent"), "tree", F.col("left").alias("place"), (F.col("out") + 1).alias("start"))
+    inner = tour.join(back, "arc").filter("left > out").select(F.col("dst").alias("v"), F.col("src").alias("parent"), "tree", F.col("left").alias("place"), (F.col("out") + 1).alias("start"), F.shiftright("arc", 1).alias("e"))
     roots = (
         tour.groupBy("tree")
         .agg(F.max(F.struct("left", "src")).alias("m"))
-        .select(F.col("m.src").alias("v"), F.lit(None).cast("long").alias("parent"), "tree", (F.col("m.left") + 1).alias("place"), F.lit(0).cast("long").alias("start"))
+        .select(F.col("m.src").alias("v"), F.lit(None).cast("long").alias("parent"), "tree", (F.col("m.left") + 1).alias("place"), F.lit(0).cast("long").alias("start"), F.lit(None).cast("long").alias("e"))
     )
     vertices = _fix(inner.unionByName(roots))
 
@@ -180,9 +195,11 @@ def cut_vertices(edges: DataFrame) -> DataFrame:
     )
     cycles = bridged.unionByName(passed).select(F.greatest("a", "b").alias("src"), F.least("a", "b").alias("dst")).distinct()
     blocks = smallest_reachable(cycles).select(F.col("src").alias("v"), F.col("dst").alias("block"))
-    named = vertices.filter("parent is not null").join(blocks, "v", "left").select("v", "parent", F.coalesce("block", "v").alias("block"))
+    named = _fix(vertices.filter("parent is not null").join(blocks, "v", "left").select("v", "parent", "e", F.coalesce("block", "v").alias("block")))
     touching = named.select("v", "block").unionByName(named.select(F.col("parent").alias("v"), "block"))
-    return touching.groupBy("v").agg(F.min("block").alias("low"), F.max("block").alias("high")).filter("low < high").select("v")
+    vertex = touching.groupBy("v").agg(F.min("block").alias("low"), F.max("block").alias("high")).filter("low < high").select("v")
+    bridge = named.groupBy("block").agg(F.count(F.lit(1)).alias("n"), F.min("e").alias("e")).filter("n = 1").select("e")
+    return vertex, bridge
 
 
 def critical_ways(links: DataFrame, crowded: int = CROWDED) -> DataFrame:
@@ -191,10 +208,12 @@ def critical_ways(links: DataFrame, crowded: int = CROWDED) -> DataFrame:
     A shared node has links of two or more ways.  Repeated links count once;
     an empty table has no critical way.
     """
-    incidence = _fix(_incidence(links, crowded))
-    named = incidence.select(F.col("a").alias("name")).unionByName(incidence.select(F.col("b").alias("name"))).distinct()
+    graph = _fix(_shortened(_fix(_incidence(links, crowded))))
+    named = graph.select(F.col("a").alias("name")).unionByName(graph.select(F.col("b").alias("name"))).distinct()
     numbers = _fix(named.withColumn("v", F.monotonically_increasing_id()))
     number = lambda end: numbers.select(F.col("name").alias(end), F.col("v").alias(f"v_{end}"))
-    numbered = incidence.join(number("a"), "a").join(number("b"), "b")
-    edges = _fix(numbered.select(F.monotonically_increasing_id().alias("e"), F.col("v_a").alias("a"), F.col("v_b").alias("b")))
-    return numbers.filter("name.kind = 'way'").join(cut_vertices(edges), "v").select(F.col("name.id").alias("way_id"))
+    numbered = graph.join(number("a"), "a").join(number("b"), "b")
+    edges = _fix(numbered.select(F.monotonically_increasing_id().alias("e"), F.col("v_a").alias("a"), F.col("v_b").alias("b"), "way_id"))
+    vertex, bridge = cuts(edges.select("e", "a", "b"))
+    long_ways = numbers.filter("name.kind = 'way'").join(vertex, "v").select(F.col("name.id").alias("way_id"))
+    return long_ways.unionByName(edges.filter("way_id is not null").join(bridge, "e").select("way_id"))

@@ -4,7 +4,7 @@ import random
 
 import pytest
 
-from spark_topology.operators.cuts import critical_ways
+from spark_topology.operators.cuts import _incidence, _shortened, critical_ways
 
 LINKS = "way_id long, node_id long, position int"
 
@@ -57,3 +57,11 @@ def test_critical_ways_of_many_graphs(spark, crowded):
 
 def test_no_links(spark):
     assert critical_ways(spark.createDataFrame([], LINKS)).collect() == []
+
+
+def test_ways_of_two_nodes_are_edges(spark):
+    """A ring of five ways, two of them side by side, and a way of three nodes."""
+    ways = {0: [0, 1], 1: [1, 2], 2: [2, 3], 3: [3, 0], 4: [3, 0], 5: [0, 1, 2]}
+    links = spark.createDataFrame([(w, n, i) for w, nodes in ways.items() for i, n in enumerate(nodes)], LINKS)
+    edges = [(r.a.kind, r.b.id, r.way_id) for r in _shortened(_incidence(links, 10_000)).collect()]
+    assert sorted(edges, key=str) == sorted([("node", 1, 0), ("node", 2, 1), ("node", 3, 2), ("node", 3, None), *[("way", n, None) for n in range(3)]], key=str)
